@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from facetflow.plans import dimensions, facts, marts
+from facetflow.plans import diagnostics, dimensions, estimates, explain, marts, quality, reports, staging, warehouse
 from facetflow.plans.inputs import Inputs
 from facetflow.session import warehouse_root
 from facetflow.sources import readers, sinks
@@ -175,3 +175,170 @@ def mart_popular_product(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Inputs(spark, source_dir)
     return publish(spark, source_dir, "mart_product_revenue", marts.mart_product_revenue(w.fact, w.dim_products))
+
+
+# ------------------------------------------------------------------ reports
+
+
+def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return reports.order_summary(w.fact, w.dim_date, w.dim_location)
+
+
+def order_value_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return reports.order_value_by_country(w.fact, w.dim_location, w.dim_user)
+
+
+def top_products_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return reports.top_products_per_country(w.fact, w.dim_location, w.dim_user)
+
+
+def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return reports.weekday_revenue(w.fact, w.dim_date, w.dim_user)
+
+
+def weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return reports.weekly_revenue(w.fact, w.dim_date, w.dim_user)
+
+
+def country_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return reports.country_daily_revenue(w.fact, w.dim_date, w.dim_location, w.dim_user)
+
+
+def internal_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return reports.internal_sales_share(w.fact, w.dim_date, w.dim_user)
+
+
+def revenue_by_alloy(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return reports.revenue_by_alloy(w.fact, w.dim_option, w.dim_alloy)
+
+
+def revenue_by_stone(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return reports.revenue_by_stone(w.fact, w.dim_option, w.dim_stone)
+
+
+def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_store(Inputs(spark, source_dir).fact)
+
+
+def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return reports.revenue_by_category(w.fact, w.dim_products)
+
+
+# ------------------------------------------------------------------ diagnostics
+
+
+def product_universe(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.product_universe(Inputs(spark, source_dir).events)
+
+
+def price_text_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explain.price_text_parse(Inputs(spark, source_dir).events)
+
+
+def currency_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explain.currency_resolution(Inputs(spark, source_dir).events)
+
+
+def orphan_catalog_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return diagnostics.orphan_catalog_products(w.events, w.crawl)
+
+
+def checkout_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return diagnostics.checkout_parse_failures(staging.checkout_lines(w.events, with_raw=True))
+
+
+def repeated_order_checkouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.repeated_order_checkouts(Inputs(spark, source_dir).events)
+
+
+def duplicate_event_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.duplicate_event_ids(Inputs(spark, source_dir).events)
+
+
+def sales_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.sales_key_collisions(Inputs(spark, source_dir).fact)
+
+
+def ambiguous_rate_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return diagnostics.ambiguous_rate_symbols(w.rate_lookup, w.lines)
+
+
+def unmatched_sales_currencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return diagnostics.unmatched_sales_currencies(w.lines, w.rate_lookup)
+
+
+def zero_value_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.zero_value_sales(Inputs(spark, source_dir).fact)
+
+
+def catalog_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.catalog_attribute_conflicts(Inputs(spark, source_dir).products)
+
+
+def option_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return diagnostics.option_lookup_misses(w.events, w.options, w.stones, w.alloys)
+
+
+def location_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.location_key_collisions(Inputs(spark, source_dir).dim_location)
+
+
+def unresolved_checkout_ips(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return diagnostics.unresolved_checkout_ips(w.lines, w.ip_geo)
+
+
+def multi_email_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return diagnostics.multi_email_users(w.events, w.users)
+
+
+# ------------------------------------------------------------------ estimates
+
+
+def approx_distinct_buyers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return estimates.approx_distinct_buyers_by_country(w.fact, w.dim_location, w.dim_user)
+
+
+def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    return estimates.approx_line_value_quantiles(w.fact, w.dim_location, w.dim_user)
+
+
+def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.heavy_products(Inputs(spark, source_dir).lines)
+
+
+def approx_daily_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_daily_visitors(Inputs(spark, source_dir).events)
+
+
+# ------------------------------------------------------------------ checks and builds
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Inputs(spark, source_dir)
+    staged_events = readers.ingest_tracking_events(spark, readers.source_path(source_dir, "tracking_events")).data
+    staged_crawl = readers.ingest_product_crawl(spark, readers.source_path(source_dir, "product_crawl")).data
+    return quality.quality_report(w, staged_events, staged_crawl)
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build all thirteen tables into this source folder's warehouse; returns their row counts."""
+    return warehouse.build_warehouse(Inputs(spark, source_dir), f"{_warehouse(spark, source_dir)}/builds")
