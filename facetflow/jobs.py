@@ -9,22 +9,30 @@ session's warehouse folder and return the stored rows.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from facetflow.plans import diagnostics, dimensions, estimates, explain, marts, quality, reports, staging, warehouse
 from facetflow.plans.inputs import Inputs
-from facetflow.session import warehouse_root
+from facetflow.session import stable_path, warehouse_root
+from facetflow.streaming import jobs as streams
 from facetflow.sources import readers, sinks
 
 log = logging.getLogger("facetflow")
 
 
+def source_tag(source_dir: str) -> str:
+    """A folder name for one source folder: its base name and a short hash of its path."""
+    clean = source_dir.rstrip("/")
+    base = clean.rsplit("/", 1)[-1] or "default"
+    return f"{base}-{hashlib.md5(clean.encode()).hexdigest()[:8]}"
+
+
 def _warehouse(spark: SparkSession, source_dir: str) -> str:
     """Per-source warehouse folder, so runs over different sources never mix."""
-    tag = source_dir.rstrip("/").rsplit("/", 1)[-1] or "default"
-    return f"{warehouse_root(spark)}/{tag}"
+    return f"{warehouse_root(spark)}/{source_tag(source_dir)}"
 
 
 def publish(spark: SparkSession, source_dir: str, name: str, df: DataFrame, partition_by=None) -> DataFrame:
@@ -342,3 +350,53 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build all thirteen tables into this source folder's warehouse; returns their row counts."""
     return warehouse.build_warehouse(Inputs(spark, source_dir), f"{_warehouse(spark, source_dir)}/builds")
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _stream_dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    """Output and checkpoint folders of one stream over one source; reruns resume there."""
+    base = stable_path(spark, "streams", source_tag(source_dir), name)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def _events_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.event_stream(spark, readers.source_path(source_dir, "tracking_events"))
+
+
+def stream_checkout_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the event feed into the checkout lines table until caught up; returns the table."""
+    out, cp = _stream_dirs(spark, source_dir, "checkout_lines")
+    streams.start_checkout_ingest(_events_stream(spark, source_dir), out, cp).awaitTermination()
+    return streams.checkout_ingest_result(spark, out)
+
+
+def stream_dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the event feed passing each event id once; returns the de-duplicated events."""
+    out, cp = _stream_dirs(spark, source_dir, "dedup_events")
+    streams.start_dedup_events(_events_stream(spark, source_dir), out, cp).awaitTermination()
+    return streams.dedup_events_result(spark, out)
+
+
+def stream_event_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly event and distinct-device counts per raw event type, late rows included."""
+    out, cp = _stream_dirs(spark, source_dir, "event_type_counts")
+    streams.start_event_type_counts(_events_stream(spark, source_dir), out, cp).awaitTermination()
+    return streams.event_type_counts_result(spark, out)
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running line-level USD revenue per event day, late rows updating their own day."""
+    out, cp = _stream_dirs(spark, source_dir, "daily_revenue")
+    lookup = Inputs(spark, source_dir).rate_lookup
+    streams.start_daily_revenue(_events_stream(spark, source_dir), lookup, out, cp).awaitTermination()
+    return streams.daily_revenue_result(spark, out)
+
+
+def stream_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the sales fact current from the event feed by replacing affected event days."""
+    out, cp = _stream_dirs(spark, source_dir, "fact_upsert")
+    reference = Inputs(spark, source_dir)
+    streams.start_fact_upsert(_events_stream(spark, source_dir), reference, out, cp).awaitTermination()
+    return streams.fact_upsert_result(spark, out)
