@@ -14,7 +14,19 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from facetflow.plans import diagnostics, dimensions, estimates, explain, marts, quality, reports, staging, warehouse
+from facetflow.plans import (
+    diagnostics,
+    dimensions,
+    estimates,
+    explain,
+    identity,
+    marts,
+    propensity,
+    quality,
+    reports,
+    staging,
+    warehouse,
+)
 from facetflow.plans.inputs import Inputs
 from facetflow.session import stable_path, warehouse_root
 from facetflow.streaming import jobs as streams
@@ -400,3 +412,14 @@ def stream_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     reference = Inputs(spark, source_dir)
     streams.start_fact_upsert(_events_stream(spark, source_dir), reference, out, cp).awaitTermination()
     return streams.fact_upsert_result(spark, out)
+
+
+# ------------------------------------------------------------------ visitors
+
+
+def visitor_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.visitor_identity_groups(Inputs(spark, source_dir).events)
+
+
+def checkout_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return propensity.checkout_propensity(Inputs(spark, source_dir).events)
