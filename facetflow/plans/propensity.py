@@ -31,13 +31,14 @@ BROWSING_TYPES = [
 def visitor_features(events: DataFrame) -> DataFrame:
     """One row per device: browsing counts, distinct products and days, and the label."""
     kind = F.lower(utrim("collection"))
-    browsing = kind != F.lit(COMPLETED)
+    completed = F.coalesce(kind == F.lit(COMPLETED), F.lit(False))
+    browsing = ~completed
     aggs = [F.count_if(browsing & (kind == F.lit(t))).alias(f"n_{t}") for t in BROWSING_TYPES]
     aggs += [
         F.count_if(browsing).alias("browsing_events"),
         F.countDistinct(F.when(browsing, F.col("product_id"))).alias("products_viewed"),
         F.countDistinct(F.when(browsing, F.to_date("time_stamp"))).alias("active_days"),
-        F.bool_or(kind == F.lit(COMPLETED)).alias("converted"),
+        F.bool_or(completed).alias("converted"),
     ]
     return events.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(*aggs)
 
