@@ -37,29 +37,44 @@ def strict_long(text: Column, what: str) -> Column:
     )
 
 
+def integer_of(t: Column) -> Column:
+    """Integer text to bigint, else NULL."""
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+
+
+def decimal_of(t: Column) -> Column:
+    """Plain decimal text (sign, digits, at most one '.') to double, else NULL."""
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+
+
+def rounded_of(t: Column) -> Column:
+    """Plain decimal text rounded half away from zero to bigint, else NULL."""
+    return F.round(decimal_of(t), 0).try_cast("bigint")
+
+
+def wall_time_of(t: Column) -> Column:
+    """Trimmed wall-clock text to timestamp_ntz, else NULL."""
+    return F.when(t.rlike(LOCAL_TIME_TEXT), t.try_cast("timestamp_ntz"))
+
+
 def order_number(text: Column | str) -> Column:
     """Trimmed decimal text rounded half away from zero, else NULL ('100.0' is 100)."""
-    t = utrim(col_of(text))
-    as_double = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
-    return F.round(as_double, 0).try_cast("bigint")
+    return rounded_of(utrim(col_of(text)))
 
 
 def user_number(text: Column | str) -> Column:
     """Trimmed user id: NULL for '', '-' and non-integers."""
-    t = utrim(col_of(text))
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+    return integer_of(utrim(col_of(text)))
 
 
 def store_number(text: Column | str) -> Column:
     """Store id text read as an integer, else NULL."""
-    t = col_of(text)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+    return integer_of(col_of(text))
 
 
 def local_wall_time(text: Column | str) -> Column:
     """Visitor wall-clock text to timestamp_ntz; other shapes and offsets give NULL."""
-    t = utrim(col_of(text))
-    return F.when(t.rlike(LOCAL_TIME_TEXT), t.try_cast("timestamp_ntz"))
+    return wall_time_of(utrim(col_of(text)))
 
 
 def storefront(url: Column | str) -> Column:
@@ -89,8 +104,7 @@ def normalized_price_text(price: Column | str) -> Column:
 
 def price_value(price: Column | str) -> Column:
     """Numeric value of a cart price text; NULL when it cannot be read."""
-    t = normalized_price_text(price)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    return decimal_of(normalized_price_text(price))
 
 
 # Characters removed from currency texts: digits, ',', '.', white space,

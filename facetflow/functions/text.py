@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 # space, ...); Spark's own trim() removes only ASCII spaces.
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
+# The same 25 characters of the Unicode White_Space property, listed, for
+# btrim(): U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A,
+# U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -16,7 +25,7 @@ def col_of(c: Column | str) -> Column:
 
 def utrim(c: Column | str) -> Column:
     """Remove Unicode white space at both ends; NULL stays NULL."""
-    return F.regexp_replace(col_of(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(trimmed: Column) -> Column:

@@ -276,7 +276,7 @@ def orphan_catalog_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def checkout_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Inputs(spark, source_dir)
-    return diagnostics.checkout_parse_failures(staging.checkout_lines(w.events, with_raw=True))
+    return diagnostics.checkout_parse_failures(staging.lines_of(w.cart_rows, with_raw=True))
 
 
 def repeated_order_checkouts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,7 +311,7 @@ def catalog_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFra
 
 def option_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Inputs(spark, source_dir)
-    return diagnostics.option_lookup_misses(w.events, w.options, w.stones, w.alloys)
+    return diagnostics.option_lookup_misses(w.events, w.options, w.stones, w.alloys, w.cart_rows)
 
 
 def location_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:

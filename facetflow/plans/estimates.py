@@ -15,10 +15,12 @@ from facetflow.functions.measures import line_total
 from facetflow.plans.marts import INTERNAL_MARKER, external_only, known_country, with_country, with_email
 from facetflow.plans.staging import UNKNOWN_KEY
 
-# Relative standard deviations of the distinct-count sketches: the stated
-# error bounds (5% and 3%) sit at five or more standard deviations.
+# Relative standard deviation of the distinct-count sketches (2^14 registers).
+# Below about 40,000 distinct values a group is counted by linear counting,
+# with an error near 0.6%; above it the HyperLogLog error is about 0.8%, so
+# the 3% and 5% bounds sit at 3.7 and 6 standard deviations.
 BUYER_RSD = 0.01
-VISITOR_RSD = 0.005
+VISITOR_RSD = 0.01
 # Rank accuracy of the quantile sketch: 1/accuracy of n, far inside 1% of n.
 QUANTILE_ACCURACY = 10_000
 

@@ -78,9 +78,17 @@ class Inputs:
     def rate_lookup_bcast(self) -> DataFrame:
         return broadcast_if_small(self.rate_lookup)
 
+    @cached_property
+    def cart_rows(self) -> DataFrame:
+        return staging.checkout_cart_rows(self.events)
+
     @cached_property
     def lines(self) -> DataFrame:
-        return staging.checkout_lines(self.events)
+        return staging.lines_of(self.cart_rows)
+
+    @cached_property
+    def option_values(self) -> DataFrame:
+        return staging.option_values(self.events)
 
     @cached_property
     def users(self) -> DataFrame:
@@ -92,15 +100,15 @@ class Inputs:
 
     @cached_property
     def stones(self) -> DataFrame:
-        return staging.stg_stone(self.events)
+        return staging.stg_stone(self.events, self.option_values)
 
     @cached_property
     def alloys(self) -> DataFrame:
-        return staging.stg_alloy(self.events)
+        return staging.stg_alloy(self.events, self.option_values)
 
     @cached_property
     def options(self) -> DataFrame:
-        return staging.stg_option(self.events, self.stones, self.alloys)
+        return staging.stg_option(self.events, self.stones, self.alloys, self.cart_rows)
 
     @cached_property
     def sales(self) -> DataFrame:

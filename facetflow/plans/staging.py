@@ -96,46 +96,82 @@ CHECKOUT_LINE_COLUMNS = [
 ]
 
 
-def checkout_lines(events: DataFrame, with_raw: bool = False) -> DataFrame:
-    """Typed, cleansed cart lines of every checkout_success event.
+def checkout_cart_rows(events: DataFrame) -> DataFrame:
+    """Cart elements of every checkout_success event, typed and cleansed.
 
-    One row per cart element; repeated events repeat their lines.  With
-    ``with_raw`` the raw event and cart texts are kept next to their readings
-    (``raw_*`` columns) for diagnostics.
+    An event with an empty or NULL cart gives one row with ``has_line``
+    false, which the option pairs need and checkout lines drop.  Both are
+    derived from this one flattening, so the cart column is read once for
+    them (and a build materializes it once).
     """
     raw_cols = [
         "_id", "time_stamp", "local_time", "user_id_db", "store_id", "ip", "current_url", "order_id",
     ]
-    lines = nested.explode_cart(nested.filter_checkouts(events), *raw_cols)
+    rows = nested.explode_cart_outer(nested.filter_checkouts(events), *raw_cols)
     line = F.col("line")
-    front = parse.storefront("current_url")
-    out = [
-        F.col("_id").alias("event_id"),
-        date_key(F.col("time_stamp")).alias("date_key"),
-        parse.local_wall_time("local_time").alias("local_time"),
-        parse.user_number("user_id_db").alias("user_key"),
-        parse.store_number("store_id").alias("store_key"),
-        F.col("ip").alias("ip_address"),
-        front.alias("storefront"),
-        parse.order_number("order_id").alias("order_key"),
+    # Texts that several outputs read are computed once here; Spark keeps this
+    # projection separate because its expressions are reused and not cheap.
+    prepared = rows.select(
+        *raw_cols,
+        line.isNotNull().alias("has_line"),
         line.getField("product_id").alias("product_key"),
         line.getField("amount").alias("product_amount"),
-        parse.price_value(line.getField("price")).alias("product_price"),
-        parse.resolved_currency(front, parse.cleaned_currency(line.getField("currency"))).alias("currency_symbol"),
+        line.getField("price").alias("raw_price"),
+        line.getField("currency").alias("raw_currency"),
         nested.option_value(line, 0).alias("option_1"),
         nested.option_value(line, 1).alias("option_2"),
-    ]
-    if with_raw:
-        out += [
-            F.col("user_id_db").alias("raw_user_id_db"),
-            F.col("store_id").alias("raw_store_id"),
-            F.col("order_id").alias("raw_order_id"),
-            F.col("local_time").alias("raw_local_time"),
-            F.col("current_url").alias("raw_current_url"),
-            line.getField("price").alias("raw_price"),
-            line.getField("currency").alias("raw_currency"),
-        ]
-    return lines.select(*out)
+        parse.storefront("current_url").alias("_front"),
+        parse.cleaned_currency(line.getField("currency")).alias("_cleaned"),
+        parse.normalized_price_text(line.getField("price")).alias("_price_text"),
+        utrim("local_time").alias("_local"),
+        utrim("user_id_db").alias("_user"),
+        utrim("order_id").alias("_order"),
+    )
+    return prepared.select(
+        F.col("_id").alias("event_id"),
+        date_key(F.col("time_stamp")).alias("date_key"),
+        parse.wall_time_of(F.col("_local")).alias("local_time"),
+        parse.integer_of(F.col("_user")).alias("user_key"),
+        parse.store_number("store_id").alias("store_key"),
+        F.col("ip").alias("ip_address"),
+        F.col("_front").alias("storefront"),
+        parse.rounded_of(F.col("_order")).alias("order_key"),
+        "product_key",
+        "product_amount",
+        parse.decimal_of(F.col("_price_text")).alias("product_price"),
+        parse.resolved_currency(F.col("_front"), F.col("_cleaned")).alias("currency_symbol"),
+        "option_1",
+        "option_2",
+        "has_line",
+        F.col("user_id_db").alias("raw_user_id_db"),
+        F.col("store_id").alias("raw_store_id"),
+        F.col("order_id").alias("raw_order_id"),
+        F.col("local_time").alias("raw_local_time"),
+        F.col("current_url").alias("raw_current_url"),
+        "raw_price",
+        "raw_currency",
+    )
+
+
+RAW_COLUMNS = [
+    "raw_user_id_db", "raw_store_id", "raw_order_id", "raw_local_time", "raw_current_url", "raw_price", "raw_currency",
+]
+
+
+def lines_of(cart_rows: DataFrame, with_raw: bool = False) -> DataFrame:
+    """Checkout lines from checkout cart rows (rows of empty carts dropped)."""
+    cols = CHECKOUT_LINE_COLUMNS + (RAW_COLUMNS if with_raw else [])
+    return cart_rows.where(F.col("has_line")).select(*cols)
+
+
+def checkout_lines(events: DataFrame, with_raw: bool = False) -> DataFrame:
+    """Typed, cleansed cart lines of every checkout_success event.
+
+    One row per cart element; repeated events repeat their lines.  With
+    ``with_raw`` the raw event and cart texts are kept next to their readings
+    (``raw_*`` columns) for diagnostics.
+    """
+    return lines_of(checkout_cart_rows(events), with_raw)
 
 
 # ---------------------------------------------------------------- users
@@ -239,18 +275,34 @@ def stg_products(events: DataFrame, crawl: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- options
 
 
-def stg_stone(events: DataFrame) -> DataFrame:
+STONE_LABEL = "diamond"
+ALLOY_LABEL = "alloy"
+
+
+def option_values(events: DataFrame) -> DataFrame:
+    """Distinct (option_label, value_label) of stone and alloy options over all carts.
+
+    Stones and alloys both start from this one distinct, so a plan that needs
+    both reads the option arrays once and reuses the shuffle.
+    """
+    opts = nested.explode_cart_options(events).where(F.col("option_label").isin(STONE_LABEL, ALLOY_LABEL))
+    return opts.select("option_label", "value_label").distinct()
+
+
+def stg_stone(events: DataFrame, values: DataFrame | None = None) -> DataFrame:
     """Distinct normalized diamond-option labels over all carts, keyed, plus (-1, 'XNA')."""
-    opts = nested.explode_cart_options(events).where(F.col("option_label") == F.lit("diamond"))
+    values = option_values(events) if values is None else values
+    opts = values.where(F.col("option_label") == F.lit(STONE_LABEL))
     names = opts.select(labels.option_label("value_label", repair_sapphire=True).alias("stone_name")).distinct()
     keyed = names.select(surrogate_key(F.col("stone_name")).alias("stone_key"), "stone_name")
     unknown = keyed.sparkSession.range(1).select(_lit_long(UNKNOWN_KEY).alias("stone_key"), F.lit(UNKNOWN_TEXT).alias("stone_name"))
     return keyed.unionByName(unknown)
 
 
-def stg_alloy(events: DataFrame) -> DataFrame:
+def stg_alloy(events: DataFrame, values: DataFrame | None = None) -> DataFrame:
     """Distinct normalized alloy labels, classified and keyed, plus an unknown row."""
-    opts = nested.explode_cart_options(events).where(F.col("option_label") == F.lit("alloy"))
+    values = option_values(events) if values is None else values
+    opts = values.where(F.col("option_label") == F.lit(ALLOY_LABEL))
     names = opts.select(labels.option_label("value_label", repair_sapphire=False).alias("alloy_name")).distinct()
     fineness = labels.alloy_fineness(F.col("alloy_name"))
     classified = names.select(
@@ -267,28 +319,29 @@ def stg_alloy(events: DataFrame) -> DataFrame:
     return classified.unionByName(unknown)
 
 
-def checkout_option_pairs(events: DataFrame) -> DataFrame:
+def checkout_option_pairs(events: DataFrame, cart_rows: DataFrame | None = None) -> DataFrame:
     """(stone_option, alloy_option) per checkout line, one all-'XNA' pair per empty cart.
 
     Both slots get the sapphire repair; NULL becomes 'XNA'.
     """
-    lines = nested.explode_cart_outer(nested.filter_checkouts(events))
-    line = F.col("line")
-    stone, alloy = nested.option_slots(nested.option_value(line, 0), nested.option_value(line, 1))
-    return lines.select(
+    rows = checkout_cart_rows(events) if cart_rows is None else cart_rows
+    stone, alloy = nested.option_slots(F.col("option_1"), F.col("option_2"))
+    return rows.select(
         F.coalesce(labels.option_label(stone, True), F.lit(UNKNOWN_TEXT)).alias("stone_option"),
         F.coalesce(labels.option_label(alloy, True), F.lit(UNKNOWN_TEXT)).alias("alloy_option"),
     )
 
 
-def stg_option(events: DataFrame, stones: DataFrame, alloys: DataFrame) -> DataFrame:
+def stg_option(
+    events: DataFrame, stones: DataFrame, alloys: DataFrame, cart_rows: DataFrame | None = None
+) -> DataFrame:
     """Keyed (stone, alloy) label pairs seen at checkout.
 
     Keys are looked up by label; a failed lookup leaves the option key NULL.
     The option key hashes the two part keys before they are defaulted, and is
     -1 for the all-unknown pair.
     """
-    pairs = checkout_option_pairs(events).distinct()
+    pairs = checkout_option_pairs(events, cart_rows).distinct()
     s = stones.where(F.col("stone_name").isNotNull()).select(
         F.col("stone_name").alias("stone_option"), "stone_key"
     )

@@ -58,7 +58,10 @@ def build_warehouse(w: Inputs, dest: str) -> DataFrame:
     build = f"{dest.rstrip('/')}/{BUILD_PREFIX}{sinks.new_version_name()[len(sinks.VERSION_PREFIX):]}"
 
     w.rate_lookup_bcast  # loads the rate sheet (FAILFAST read) before anything else runs
-    for stage in ("stones", "alloys", "options", "users"):
+    # Checkout cart rows feed the sales lines and the option pairs; the small
+    # label and user stages feed several tables.  Each is written once to
+    # the checkpoint folder instead of being recomputed from the events.
+    for stage in ("cart_rows", "option_values", "stones", "alloys", "options", "users"):
         setattr(w, stage, getattr(w, stage).checkpoint())
 
     def write(name: str, df: DataFrame, partition_by=None) -> DataFrame:
