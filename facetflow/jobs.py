@@ -66,24 +66,21 @@ def ingest_tracking_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw events under their declared schema; rows without id or time are held back."""
     staged = readers.ingest_tracking_events(spark, readers.source_path(source_dir, "tracking_events"))
     _report_findings(staged)
-    staged.data.createOrReplaceTempView("stg_events")
-    return staged.data
+    return sinks.publish_view(staged.data, "stg_events")
 
 
 def ingest_product_crawl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Crawled product pages that carry a product id."""
     staged = readers.ingest_product_crawl(spark, readers.source_path(source_dir, "product_crawl"))
     _report_findings(staged)
-    staged.data.createOrReplaceTempView("stg_crawl")
-    return staged.data
+    return sinks.publish_view(staged.data, "stg_crawl")
 
 
 def ingest_ip_geo(spark: SparkSession, source_dir: str) -> DataFrame:
     """IP geography under its declared schema, with key and field findings."""
     staged = readers.ingest_ip_geo(spark, readers.source_path(source_dir, "ip_geo"))
     _report_findings(staged)
-    staged.data.createOrReplaceTempView("stg_ip_geo")
-    return staged.data
+    return sinks.publish_view(staged.data, "stg_ip_geo")
 
 
 def load_currency_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -423,3 +420,8 @@ def visitor_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def checkout_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     return propensity.checkout_propensity(Inputs(spark, source_dir).events)
+
+
+def checkout_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct devices per day at each step from product view to completed checkout."""
+    return reports.checkout_funnel(Inputs(spark, source_dir).events)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetflow.functions.measures import line_total, money_total
+from facetflow.functions.text import utrim
 from facetflow.plans.marts import (
     INTERNAL_MARKER,
     external_only,
@@ -228,3 +229,26 @@ def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce("category_name", F.lit(UNKNOWN_TEXT)).alias("category_name"),
         F.coalesce("product_type_name", F.lit(UNKNOWN_TEXT)).alias("product_type_name"),
     ).agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").cast("bigint").alias("line_count"))
+
+
+FUNNEL_STEPS = [("product_view", "viewed"), ("cart_add", "added"), ("checkout", "started"), ("checkout_success", "completed")]
+
+
+def checkout_funnel(events: DataFrame) -> DataFrame:
+    """Distinct devices per UTC day at each checkout step, and the completed share.
+
+    Event types are compared trimmed and lower-cased.  Devices are first
+    reduced to one row per (day, device) with a flag per step, so a device
+    with many events costs one row, and the day totals are plain counts.
+    """
+    kind = F.lower(utrim("collection"))
+    per_device = events.where(F.col("device_id").isNotNull()).groupBy(
+        F.to_date("time_stamp").alias("date"), "device_id"
+    ).agg(*[F.bool_or(F.coalesce(kind == F.lit(step), F.lit(False))).alias(name) for step, name in FUNNEL_STEPS])
+    daily = per_device.groupBy("date").agg(
+        F.count(F.lit(1)).alias("devices"), *[F.count_if(name).alias(f"{name}_devices") for _, name in FUNNEL_STEPS]
+    )
+    return daily.withColumn(
+        "completion_rate",
+        F.when(F.col("viewed_devices") > 0, F.col("completed_devices") / F.col("viewed_devices")),
+    )

@@ -84,3 +84,9 @@ def read_version(spark: SparkSession, path: str, columns: list[str] | None = Non
 def read_current(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame | None:
     path = current_version(spark, root, name)
     return None if path is None else read_version(spark, path, columns)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a staging result to SQL under ``name`` without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
