@@ -49,3 +49,21 @@ def count_not_null(df: DataFrame, table: str, col: str) -> DataFrame:
 
 def count_relationship(child: DataFrame, table: str, col: str, parent: DataFrame, field: str) -> DataFrame:
     return _summary(check_relationship(child.select(col), col, parent, field), table, col, "relationship")
+
+
+def count_unique_and_not_null(df: DataFrame, table: str, col: str) -> DataFrame:
+    """Both key checks of one column from a single grouped count.
+
+    The NULL group gives the not-null failures; non-NULL groups with more
+    than one row give the unique failures.  One shuffle instead of two scans.
+    """
+    groups = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    totals = groups.agg(
+        F.count_if(F.col(col).isNotNull() & (F.col("n") > 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
+    )
+    return totals.select(
+        F.lit(table).alias("table_name"),
+        F.lit(col).alias("column_name"),
+        F.expr("stack(2, 'unique', unique, 'not_null', not_null) as (check_name, failures)"),
+    ).withColumn("failures", F.col("failures").cast("bigint"))

@@ -37,8 +37,7 @@ def quality_report(w: Inputs, staged_events: DataFrame, staged_crawl: DataFrame)
     ]
     checks: list[DataFrame] = []
     for table, df, col in keyed:
-        checks.append(q.count_unique(df, table, col))
-        checks.append(q.count_not_null(df, table, col))
+        checks.append(q.count_unique_and_not_null(df.select(col), table, col))
     not_null = [
         ("tracking_events", w.events, "time_stamp"),
         ("stg_events", staged_events, "time_stamp"),

@@ -58,3 +58,30 @@ def warehouse_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return stable_path(spark, "warehouse")
+
+
+def recommended_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings we run the warehouse with on a cluster, sized from the input volume.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of
+    input and AQE coalesces what turns out small; skewed join partitions are
+    split; scans read at most 256 MB per task.  A job never sets these itself:
+    they belong to the cluster's session.
+    """
+    partitions = max(200, input_bytes // target_partition_bytes)
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
