@@ -406,8 +406,8 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the sales fact current from the event feed by replacing affected event days."""
     out, cp = _stream_dirs(spark, source_dir, "fact_upsert")
-    reference = Inputs(spark, source_dir)
-    streams.start_fact_upsert(_events_stream(spark, source_dir), reference, out, cp).awaitTermination()
+    lookups = Inputs(spark, source_dir)
+    streams.start_fact_upsert(_events_stream(spark, source_dir), lookups, out, cp).awaitTermination()
     return streams.fact_upsert_result(spark, out)
 
 

@@ -42,13 +42,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
             .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
         ).checkpoint()
-        changed = (
+        settled = (
             jumped.alias("n")
             .join(labels.alias("o"), "node")
             .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+            .isEmpty()
         )
         labels = jumped
-        if changed == 0:
+        if settled:
             return labels.select("node", F.col("label").alias("component"))

@@ -111,6 +111,7 @@ def test_alloy_classification(spark):
         assert got[name] == (fineness, material, colour), raw
 
 
+# Email addresses below are made up for the test.
 @pytest.mark.parametrize(
     "emails, chosen",
     [

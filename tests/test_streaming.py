@@ -110,15 +110,15 @@ def test_daily_revenue_restart(spark, feed, sf001):
 
 
 def test_fact_upsert_restart(spark, feed, sf001):
-    reference = Inputs(spark, sf001)
+    lookups = Inputs(spark, sf001)
 
     def start(events, out, cp):
-        return streams.start_fact_upsert(events, reference, out, cp)
+        return streams.start_fact_upsert(events, lookups, out, cp)
 
     out = run_twice(spark, feed, start)
     got = streams.fact_upsert_result(spark, out)
     drop = ["update_date", "created_at_utc"]
-    expected = with_load_date(reference.sales)
+    expected = with_load_date(lookups.sales)
     assert_same(got.drop(*drop).collect(), expected.drop(*drop).collect(), "stream_fact_upsert")
 
 
