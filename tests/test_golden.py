@@ -157,3 +157,21 @@ def test_no_events(spark):
     w = build(spark, events=empty)
     assert [r["date_key"] for r in w.dim_date.collect()] == [-1]
     assert [r["sales_order_key"] for r in w.fact.collect()] == [-1]
+
+
+def test_planted_violations_are_counted(spark):
+    """Each kind of check fails on purpose: a NULL time, a repeated IP, an orphan crawl row."""
+    broken = event("e8", t(4, 9), "192.0.2.1", "4", "c@example.com", ".de", "106", [line(20, 1, "10", "€")])
+    broken = tuple(None if i == 1 else v for i, v in enumerate(broken))
+    geo = golden_geo(spark).unionByName(golden_geo(spark).where("ip = '192.0.2.3'"))
+    w = Inputs(spark, events=golden_events(spark, extra=[broken]), crawl=golden_crawl(spark), ip_geo=geo,
+               rates=golden_rates(spark), run_ts=dt.datetime(2021, 2, 1, tzinfo=dt.timezone.utc))
+    staged = w.events.where("_id IS NOT NULL AND time_stamp IS NOT NULL")
+    report = {(r["table_name"], r["column_name"], r["check_name"]): r["failures"]
+              for r in quality_report(w, staged, w.crawl.where("product_id is not null")).collect()}
+    assert report[("tracking_events", "time_stamp", "not_null")] == 1
+    assert report[("stg_events", "time_stamp", "not_null")] == 0
+    assert report[("ip_geo", "ip", "unique")] == 1
+    assert report[("stg_location", "ip_address", "unique")] == 1
+    assert report[("product_crawl", "product_id", "relationship")] == 1
+    assert report[("fact_sales_order", "currency_symbol", "relationship")] == 1
