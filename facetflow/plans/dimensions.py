@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facetflow.operators.relational import append_unknown_member, date_spine, distinct_members, fill_defaults
 from facetflow.plans.staging import UNKNOWN_KEY, UNKNOWN_TEXT, date_key
 
 DATE_COLUMNS = ["date_key", "date", "day", "day_name", "week_number", "month", "month_name", "year", "is_weekend"]
@@ -22,9 +23,7 @@ def dim_date(events: DataFrame) -> DataFrame:
     Week numbers are ISO weeks paired with the calendar year, so the first
     days of January can fall in week 52 or 53 of the new year.
     """
-    days = date_bounds(events).select(
-        F.explode(F.sequence("first_date", "last_date", F.expr("INTERVAL 1 DAY"))).alias("date")
-    )
+    days = date_spine(date_bounds(events), "first_date", "last_date")
     d = F.col("date")
     calendar = days.select(
         date_key(d).alias("date_key"),
@@ -37,18 +36,12 @@ def dim_date(events: DataFrame) -> DataFrame:
         F.year(d).cast("bigint").alias("year"),
         F.dayofweek(d).isin(1, 7).alias("is_weekend"),
     )
-    unknown = events.sparkSession.range(1).select(
-        F.lit(UNKNOWN_KEY).cast("bigint").alias("date_key"),
-        F.lit(None).cast("date").alias("date"),
-        F.lit(UNKNOWN_KEY).cast("bigint").alias("day"),
-        F.lit(UNKNOWN_TEXT).alias("day_name"),
-        F.lit(UNKNOWN_KEY).cast("bigint").alias("week_number"),
-        F.lit(UNKNOWN_KEY).cast("bigint").alias("month"),
-        F.lit(UNKNOWN_TEXT).alias("month_name"),
-        F.lit(UNKNOWN_KEY).cast("bigint").alias("year"),
-        F.lit(None).cast("boolean").alias("is_weekend"),
+    return append_unknown_member(
+        calendar,
+        {"date_key": UNKNOWN_KEY, "date": None, "day": UNKNOWN_KEY, "day_name": UNKNOWN_TEXT,
+         "week_number": UNKNOWN_KEY, "month": UNKNOWN_KEY, "month_name": UNKNOWN_TEXT, "year": UNKNOWN_KEY,
+         "is_weekend": None},
     )
-    return calendar.unionByName(unknown)
 
 
 def dim_store(events: DataFrame) -> DataFrame:
@@ -70,15 +63,10 @@ LOCATION_COLUMNS = ["location_key", "country_name", "country_short_name", "regio
 
 def dim_location(locations: DataFrame) -> DataFrame:
     """Distinct places without their IPs, plus the (-1, 'XNA', ...) member."""
-    places = locations.select(*LOCATION_COLUMNS).distinct()
-    places = places.select(
-        "location_key", *[F.coalesce(c, F.lit(UNKNOWN_TEXT)).alias(c) for c in LOCATION_COLUMNS[1:]]
-    )
-    unknown = locations.sparkSession.range(1).select(
-        F.lit(UNKNOWN_KEY).cast("bigint").alias("location_key"),
-        *[F.lit(UNKNOWN_TEXT).alias(c) for c in LOCATION_COLUMNS[1:]],
+    places = fill_defaults(
+        distinct_members(locations, *LOCATION_COLUMNS), {c: UNKNOWN_TEXT for c in LOCATION_COLUMNS[1:]}
     )
-    return places.unionByName(unknown)
+    return append_unknown_member(places, {"location_key": UNKNOWN_KEY, **{c: UNKNOWN_TEXT for c in LOCATION_COLUMNS[1:]}})
 
 
 PRODUCT_KEYS = ["product_key", "attribute_set_id", "collection_id", "product_type_id", "category_id"]
@@ -94,14 +82,8 @@ PRODUCT_COLUMNS = [
 
 def dim_products(products: DataFrame) -> DataFrame:
     """stg_products with every id defaulted to -1 and every text to 'XNA'."""
-    return products.select(
-        *[
-            F.coalesce(c, F.lit(UNKNOWN_KEY).cast("bigint")).alias(c)
-            if c in PRODUCT_KEYS
-            else F.coalesce(c, F.lit(UNKNOWN_TEXT)).alias(c)
-            for c in PRODUCT_COLUMNS
-        ]
-    )
+    defaults = {c: (UNKNOWN_KEY if c in PRODUCT_KEYS else UNKNOWN_TEXT) for c in PRODUCT_COLUMNS}
+    return fill_defaults(products.select(*PRODUCT_COLUMNS), defaults)
 
 
 def dim_stone(stones: DataFrame) -> DataFrame:

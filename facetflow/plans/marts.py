@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetflow.functions.measures import line_total, money_total
+from facetflow.operators.relational import top_with_ties
 from facetflow.plans.staging import UNKNOWN_KEY, UNKNOWN_TEXT
 
 INTERNAL_MARKER = "staff"
@@ -131,13 +132,8 @@ def mart_popular_product(
     groups = known_country(named).groupBy("country_name", "product_key", "product_name").agg(
         F.sum("orders").cast("bigint").alias("order_distribution_per_country")
     )
-    best = groups.groupBy("country_name").agg(F.max("order_distribution_per_country").alias("best"))
     return (
-        groups.join(best, "country_name")
-        .where(
-            (F.col("order_distribution_per_country") == F.col("best"))
-            & (F.col("order_distribution_per_country") >= min_count)
-        )
+        top_with_ties(groups, "country_name", "order_distribution_per_country", min_count)
         .select("country_name", "product_key", "product_name", "order_distribution_per_country")
         .orderBy(F.desc("order_distribution_per_country"), "country_name", "product_key")
     )

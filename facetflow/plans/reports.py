@@ -7,11 +7,12 @@ decimal so the result does not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetflow.functions.measures import line_total, money_total
 from facetflow.functions.text import utrim
+from facetflow.operators.relational import rank_in_group
 from facetflow.plans.marts import (
     INTERNAL_MARKER,
     external_only,
@@ -89,9 +90,7 @@ def top_products_per_country(
     rows before the window's shuffle.
     """
     groups = geographic_groups(fact.where(F.col("product_key") != UNKNOWN_KEY), locations, users, marker)
-    ranked = groups.withColumn(
-        "revenue_rank", F.rank().over(Window.partitionBy("country_name").orderBy(F.desc("revenue")))
-    )
+    ranked = rank_in_group(groups, "country_name", F.col("revenue"), "revenue_rank")
     return ranked.where(F.col("revenue_rank") <= top).select(
         "country_name",
         "product_key",

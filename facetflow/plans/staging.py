@@ -10,13 +10,13 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from facetflow.functions import labels, parse
 from facetflow.functions.keys import surrogate_key
 from facetflow.functions.measures import money_mean
 from facetflow.functions.text import blank_to, utrim
 from facetflow.operators import nested
+from facetflow.operators.relational import append_unknown_member
 
 UNKNOWN_KEY = -1
 UNKNOWN_TEXT = "XNA"
@@ -295,8 +295,7 @@ def stg_stone(events: DataFrame, values: DataFrame | None = None) -> DataFrame:
     opts = values.where(F.col("option_label") == F.lit(STONE_LABEL))
     names = opts.select(labels.option_label("value_label", repair_sapphire=True).alias("stone_name")).distinct()
     keyed = names.select(surrogate_key(F.col("stone_name")).alias("stone_key"), "stone_name")
-    unknown = keyed.sparkSession.range(1).select(_lit_long(UNKNOWN_KEY).alias("stone_key"), F.lit(UNKNOWN_TEXT).alias("stone_name"))
-    return keyed.unionByName(unknown)
+    return append_unknown_member(keyed, {"stone_key": UNKNOWN_KEY, "stone_name": UNKNOWN_TEXT})
 
 
 def stg_alloy(events: DataFrame, values: DataFrame | None = None) -> DataFrame:
@@ -312,11 +311,10 @@ def stg_alloy(events: DataFrame, values: DataFrame | None = None) -> DataFrame:
         F.coalesce(labels.alloy_material(F.col("alloy_name"), fineness), F.lit(UNKNOWN_TEXT)).alias("alloy_material"),
         F.coalesce(labels.alloy_colour(F.col("alloy_name")), F.lit(UNKNOWN_TEXT)).alias("alloy_color"),
     )
-    unknown = classified.sparkSession.range(1).select(
-        _lit_long(UNKNOWN_KEY).alias("alloy_key"),
-        *[F.lit(UNKNOWN_TEXT).alias(c) for c in ("alloy_name", "alloy_fineness", "alloy_material", "alloy_color")],
+    return append_unknown_member(
+        classified,
+        {"alloy_key": UNKNOWN_KEY, **{c: UNKNOWN_TEXT for c in ("alloy_name", "alloy_fineness", "alloy_material", "alloy_color")}},
     )
-    return classified.unionByName(unknown)
 
 
 def checkout_option_pairs(events: DataFrame, cart_rows: DataFrame | None = None) -> DataFrame:
@@ -369,6 +367,15 @@ SALES_COLUMNS = [
     "exchange_rate_to_usd", "product_price_usd", "created_at_utc",
 ]
 
+# The unknown sales line: every key -1, texts 'XNA', measures 0, local time 1900-01-01.
+SALES_UNKNOWN_ROW = {
+    **{c: UNKNOWN_KEY for c in ("sales_order_key", "date_key", "user_key", "store_key", "location_key", "order_key",
+                                "product_key", "option_key")},
+    "local_time": UNKNOWN_LOCAL_TIME, "ip_address": UNKNOWN_TEXT, "currency_symbol": UNKNOWN_TEXT,
+    "product_amount": 0, "product_unit_price": 0.0, "exchange_rate_to_usd": 0.0, "product_price_usd": 0.0,
+    "created_at_utc": None,
+}
+
 SALES_GRAIN = [
     "date_key", "user_key", "ip_address", "store_key", "order_key", "product_key", "local_time",
     "stone_option", "alloy_option", "currency_symbol",
@@ -411,7 +418,6 @@ def stg_sales_order(
     only on its IP address, so joining after the aggregation gives the same
     rows while the joins see far fewer of them.
     """
-    spark = lines.sparkSession
     grouped = collapse_order_lines(lines)
     ip_keys = locations.select("ip_address", "location_key").distinct()
     located = grouped.join(ip_keys, "ip_address", "left")
@@ -436,17 +442,4 @@ def stg_sales_order(
         F.coalesce(F.col("product_unit_price") * F.col("exchange_rate_to_usd"), F.lit(0.0)).alias("product_price_usd"),
         created.alias("created_at_utc"),
     )
-    unknown = spark.range(1).select(
-        *[_lit_long(UNKNOWN_KEY).alias(c) for c in (
-            "sales_order_key", "date_key", "user_key", "store_key", "location_key", "order_key", "product_key",
-            "option_key")],
-        F.lit(UNKNOWN_LOCAL_TIME).cast("timestamp_ntz").alias("local_time"),
-        F.lit(UNKNOWN_TEXT).alias("ip_address"),
-        F.lit(UNKNOWN_TEXT).alias("currency_symbol"),
-        _lit_long(0).alias("product_amount"),
-        F.lit(0.0).alias("product_unit_price"),
-        F.lit(0.0).alias("exchange_rate_to_usd"),
-        F.lit(0.0).alias("product_price_usd"),
-        created.alias("created_at_utc"),
-    )
-    return keyed.unionByName(unknown).select(*SALES_COLUMNS)
+    return append_unknown_member(keyed.select(*SALES_COLUMNS), SALES_UNKNOWN_ROW).withColumn("created_at_utc", created)
