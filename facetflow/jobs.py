@@ -94,38 +94,47 @@ def load_currency_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rate_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (symbol, USD rate) pairs that sales conversion joins on."""
     return Inputs(spark, source_dir).rate_lookup
 
 
 def stg_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One keyed, cleansed place row per resolved IP address."""
     return Inputs(spark, source_dir).locations
 
 
 def checkout_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed, cleansed cart lines of every completed checkout event."""
     return Inputs(spark, source_dir).lines
 
 
 def stg_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One email per user over all events, -1 standing for guests."""
     return Inputs(spark, source_dir).users
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product known from events or the crawl, attributes collapsed per combination."""
     return Inputs(spark, source_dir).products
 
 
 def stg_stone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct normalized stone labels over all carts, keyed."""
     return Inputs(spark, source_dir).stones
 
 
 def stg_alloy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct normalized alloy labels, classified into fineness, material and colour, keyed."""
     return Inputs(spark, source_dir).alloys
 
 
 def stg_option(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyed (stone, alloy) label pairs seen at checkout."""
     return Inputs(spark, source_dir).options
 
 
 def stg_sales_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines at order-product grain in USD, keyed, defaulted and stamped."""
     return Inputs(spark, source_dir).sales
 
 
@@ -133,34 +142,42 @@ def stg_sales_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-free calendar over all event dates plus the unknown member, stored."""
     return publish(spark, source_dir, "dim_date", Inputs(spark, source_dir).dim_date)
 
 
 def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw store ids with display names, stored."""
     return publish(spark, source_dir, "dim_store", Inputs(spark, source_dir).dim_store)
 
 
 def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The user dimension, stored sorted by key."""
     return publish(spark, source_dir, "dim_user", dimensions.dim_user(Inputs(spark, source_dir).users))
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct places without IPs plus the unknown member, stored."""
     return publish(spark, source_dir, "dim_location", Inputs(spark, source_dir).dim_location)
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension with every attribute defaulted, stored."""
     return publish(spark, source_dir, "dim_products", Inputs(spark, source_dir).dim_products)
 
 
 def dim_stone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stone dimension, stored."""
     return publish(spark, source_dir, "dim_stone", Inputs(spark, source_dir).dim_stone)
 
 
 def dim_alloy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alloy dimension, stored."""
     return publish(spark, source_dir, "dim_alloy", Inputs(spark, source_dir).dim_alloy)
 
 
 def dim_option(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The option dimension (option, stone and alloy keys), stored."""
     return publish(spark, source_dir, "dim_option", Inputs(spark, source_dir).dim_option)
 
 
@@ -174,22 +191,26 @@ def fact_sales_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily USD revenue and lines of external users, stored."""
     w = Inputs(spark, source_dir)
     return publish(spark, source_dir, "mart_daily_revenue", marts.mart_daily_revenue(w.fact, w.dim_date, w.dim_user))
 
 
 def mart_geographic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines per known country and product, external users, stored."""
     w = Inputs(spark, source_dir)
     return publish(spark, source_dir, "mart_geographic", marts.mart_geographic(w.fact, w.dim_location, w.dim_user))
 
 
 def mart_popular_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most-ordered product(s) per known country, stored."""
     w = Inputs(spark, source_dir)
     df = marts.mart_popular_product(w.fact, w.dim_location, w.dim_user, w.dim_products)
     return publish(spark, source_dir, "mart_popular_product", df)
 
 
 def mart_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USD revenue per product and name over every sales line, stored."""
     w = Inputs(spark, source_dir)
     return publish(spark, source_dir, "mart_product_revenue", marts.mart_product_revenue(w.fact, w.dim_products))
 
@@ -198,55 +219,66 @@ def mart_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per known order: date, user, country, lines, units, USD value, currencies."""
     w = Inputs(spark, source_dir)
     return reports.order_summary(w.fact, w.dim_date, w.dim_location)
 
 
 def order_value_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders, revenue and average order value per known country."""
     w = Inputs(spark, source_dir)
     return reports.order_value_by_country(w.fact, w.dim_location, w.dim_user)
 
 
 def top_products_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten products by USD revenue per known country, ties included."""
     w = Inputs(spark, source_dir)
     return reports.top_products_per_country(w.fact, w.dim_location, w.dim_user)
 
 
 def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USD revenue, lines and active days per weekday name."""
     w = Inputs(spark, source_dir)
     return reports.weekday_revenue(w.fact, w.dim_date, w.dim_user)
 
 
 def weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USD revenue and lines per calendar year and ISO week."""
     w = Inputs(spark, source_dir)
     return reports.weekly_revenue(w.fact, w.dim_date, w.dim_user)
 
 
 def country_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """USD revenue, lines and units per known country and day."""
     w = Inputs(spark, source_dir)
     return reports.country_daily_revenue(w.fact, w.dim_date, w.dim_location, w.dim_user)
 
 
 def internal_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, the lines and revenue the internal-user filter removes."""
     w = Inputs(spark, source_dir)
     return reports.internal_sales_share(w.fact, w.dim_date, w.dim_user)
 
 
 def revenue_by_alloy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and units per alloy material and colour."""
     w = Inputs(spark, source_dir)
     return reports.revenue_by_alloy(w.fact, w.dim_option, w.dim_alloy)
 
 
 def revenue_by_stone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and units per stone name."""
     w = Inputs(spark, source_dir)
     return reports.revenue_by_stone(w.fact, w.dim_option, w.dim_stone)
 
 
 def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and distinct orders per store."""
     return reports.revenue_by_store(Inputs(spark, source_dir).fact)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines per product category and type."""
     w = Inputs(spark, source_dir)
     return reports.revenue_by_category(w.fact, w.dim_products)
 
@@ -255,72 +287,88 @@ def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_universe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product id events mention, from carts or viewed pages."""
     return staging.product_universe(Inputs(spark, source_dir).events)
 
 
 def price_text_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct cart price text with its numeric value."""
     return explain.price_text_parse(Inputs(spark, source_dir).events)
 
 
 def currency_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each storefront's raw currency text resolves to a rate symbol."""
     return explain.currency_resolution(Inputs(spark, source_dir).events)
 
 
 def orphan_catalog_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crawled products that no cart ever contained."""
     w = Inputs(spark, source_dir)
     return diagnostics.orphan_catalog_products(w.events, w.crawl)
 
 
 def checkout_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checkout lines with missing or unreadable raw fields, per field."""
     w = Inputs(spark, source_dir)
     return diagnostics.checkout_parse_failures(staging.lines_of(w.cart_rows, with_raw=True))
 
 
 def repeated_order_checkouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders recorded by more than one checkout event."""
     return diagnostics.repeated_order_checkouts(Inputs(spark, source_dir).events)
 
 
 def duplicate_event_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event ids delivered more than once: exact repeats or conflicting versions."""
     return diagnostics.duplicate_event_ids(Inputs(spark, source_dir).events)
 
 
 def sales_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often the sales key fails to identify one fact row."""
     return diagnostics.sales_key_collisions(Inputs(spark, source_dir).fact)
 
 
 def ambiguous_rate_symbols(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currency symbols with several USD rates and the lines they multiply."""
     w = Inputs(spark, source_dir)
     return diagnostics.ambiguous_rate_symbols(w.rate_lookup, w.lines)
 
 
 def unmatched_sales_currencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checkout currencies without a USD rate (their sales count as zero)."""
     w = Inputs(spark, source_dir)
     return diagnostics.unmatched_sales_currencies(w.lines, w.rate_lookup)
 
 
 def zero_value_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines worth nothing in USD, by cause."""
     return diagnostics.zero_value_sales(Inputs(spark, source_dir).fact)
 
 
 def catalog_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose crawled pages disagree on attributes."""
     return diagnostics.catalog_attribute_conflicts(Inputs(spark, source_dir).products)
 
 
 def option_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checkout option pairs whose labels find no stone or alloy."""
     w = Inputs(spark, source_dir)
     return diagnostics.option_lookup_misses(w.events, w.options, w.stones, w.alloys, w.cart_rows)
 
 
 def location_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct places sharing one location key."""
     return diagnostics.location_key_collisions(Inputs(spark, source_dir).dim_location)
 
 
 def unresolved_checkout_ips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checkout IP addresses IP geography cannot resolve."""
     w = Inputs(spark, source_dir)
     return diagnostics.unresolved_checkout_ips(w.lines, w.ip_geo)
 
 
 def multi_email_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registered users seen with two or more real email addresses."""
     w = Inputs(spark, source_dir)
     return diagnostics.multi_email_users(w.events, w.users)
 
@@ -329,20 +377,24 @@ def multi_email_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct orders and buyers per known country."""
     w = Inputs(spark, source_dir)
     return estimates.approx_distinct_buyers_by_country(w.fact, w.dim_location, w.dim_user)
 
 
 def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of USD line value per country."""
     w = Inputs(spark, source_dir)
     return estimates.approx_line_value_quantiles(w.fact, w.dim_location, w.dim_user)
 
 
 def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products carrying at least 1% of all checkout lines."""
     return estimates.heavy_products(Inputs(spark, source_dir).lines)
 
 
 def approx_daily_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct devices and IPs per day."""
     return estimates.approx_daily_visitors(Inputs(spark, source_dir).events)
 
 
@@ -350,6 +402,7 @@ def approx_daily_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The declared data tests as one job: one failure count per check."""
     w = Inputs(spark, source_dir)
     staged_events = readers.ingest_tracking_events(spark, readers.source_path(source_dir, "tracking_events")).data
     staged_crawl = readers.ingest_product_crawl(spark, readers.source_path(source_dir, "product_crawl")).data
@@ -415,10 +468,12 @@ def stream_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def visitor_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Devices grouped into people through shared user ids and emails."""
     return identity.visitor_identity_groups(Inputs(spark, source_dir).events)
 
 
 def checkout_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each visitor's modelled chance of completing a checkout."""
     return propensity.checkout_propensity(Inputs(spark, source_dir).events)
 
 
