@@ -28,7 +28,7 @@ from facetflow.plans import (
     warehouse,
 )
 from facetflow.plans.inputs import Inputs
-from facetflow.session import stable_path, warehouse_root
+from facetflow.session import stream_root, warehouse_root
 from facetflow.streaming import jobs as streams
 from facetflow.sources import readers, sinks
 
@@ -419,7 +419,7 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stream_dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
     """Output and checkpoint folders of one stream over one source; reruns resume there."""
-    base = stable_path(spark, "streams", source_tag(source_dir), name)
+    base = f"{stream_root(spark)}/{source_tag(source_dir)}/{name}"
     return f"{base}/output", f"{base}/checkpoint"
 
 

@@ -25,17 +25,23 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared checkpoint folder of the cluster, as the session names it."""
+    """Shared checkpoint folder of the cluster, as the session names it.
+
+    Spark checkpoints into a per-application subfolder of this folder; the
+    folder itself is stable across applications, which is what streaming
+    progress and resumable outputs need.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    current = sc.getCheckpointDir()
+    if current is None:
+        base = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(base)
+        return base.rstrip("/")
+    if configured:
+        return configured.rstrip("/")
+    # getCheckpointDir() is <folder given to setCheckpointDir>/<application id>.
+    return current.rstrip("/").rsplit("/", 1)[0]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -48,6 +54,21 @@ def stable_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark).rstrip("/"), "facetflow", *parts])
 
 
+def stream_root(spark: SparkSession) -> str:
+    """Where streaming jobs keep outputs and progress; ``facetflow.stream.dir`` wins.
+
+    The default is stable across applications, so a restarted job resumes.
+    It carries the library version: a new version starts its own progress
+    instead of resuming state written by a different plan.
+    """
+    from facetflow import __version__
+
+    configured = spark.conf.get("facetflow.stream.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    return stable_path(spark, "streams", f"v{__version__}")
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Where jobs publish tables when the caller gives no destination.
 

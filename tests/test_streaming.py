@@ -130,3 +130,11 @@ def test_batch_log_replay_is_a_no_op(spark):
     assert log.write(df, 1) is True
     assert sorted(r["x"] for r in log.read().collect()) == [1, 1, 2, 2]
 
+
+
+def test_stream_folders_survive_a_new_application(spark):
+    from facetflow.session import checkpoint_root, stream_root
+
+    per_application = spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[-1]
+    assert per_application not in checkpoint_root(spark)
+    assert stream_root(spark) == stream_root(spark) and per_application not in stream_root(spark)
