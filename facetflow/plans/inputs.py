@@ -112,7 +112,9 @@ class Inputs:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return staging.stg_sales_order(self.lines, self.locations, self.rate_lookup_bcast, self.options, self.run_ts)
+        return staging.stg_sales_order(
+            self.lines, self.locations, self.rate_lookup_bcast, self.stones, self.alloys, self.run_ts
+        )
 
     # star schema
     @cached_property

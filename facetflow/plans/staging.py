@@ -330,6 +330,23 @@ def checkout_option_pairs(events: DataFrame, cart_rows: DataFrame | None = None)
     )
 
 
+def option_key(stone_key: Column, alloy_key: Column) -> Column:
+    """Key of a (stone, alloy) pair from its part keys before defaulting.
+
+    -1 when both parts are the unknown member; NULL when either lookup failed.
+    """
+    both_unknown = (stone_key == UNKNOWN_KEY) & (alloy_key == UNKNOWN_KEY)
+    return F.when(both_unknown, _lit_long(UNKNOWN_KEY)).otherwise(surrogate_key(stone_key, alloy_key))
+
+
+def _stone_lookup(stones: DataFrame, label_col: str) -> DataFrame:
+    return stones.where(F.col("stone_name").isNotNull()).select(F.col("stone_name").alias(label_col), "stone_key")
+
+
+def _alloy_lookup(alloys: DataFrame, label_col: str) -> DataFrame:
+    return alloys.where(F.col("alloy_name").isNotNull()).select(F.col("alloy_name").alias(label_col), "alloy_key")
+
+
 def stg_option(
     events: DataFrame, stones: DataFrame, alloys: DataFrame, cart_rows: DataFrame | None = None
 ) -> DataFrame:
@@ -340,18 +357,11 @@ def stg_option(
     -1 for the all-unknown pair.
     """
     pairs = checkout_option_pairs(events, cart_rows).distinct()
-    s = stones.where(F.col("stone_name").isNotNull()).select(
-        F.col("stone_name").alias("stone_option"), "stone_key"
+    joined = pairs.join(_stone_lookup(stones, "stone_option"), "stone_option", "left").join(
+        _alloy_lookup(alloys, "alloy_option"), "alloy_option", "left"
     )
-    a = alloys.where(F.col("alloy_name").isNotNull()).select(
-        F.col("alloy_name").alias("alloy_option"), "alloy_key"
-    )
-    joined = pairs.join(s, "stone_option", "left").join(a, "alloy_option", "left")
-    option_key = F.when(
-        (F.col("stone_key") == UNKNOWN_KEY) & (F.col("alloy_key") == UNKNOWN_KEY), _lit_long(UNKNOWN_KEY)
-    ).otherwise(surrogate_key(F.col("stone_key"), F.col("alloy_key")))
     return joined.select(
-        option_key.alias("option_key"),
+        option_key(F.col("stone_key"), F.col("alloy_key")).alias("option_key"),
         F.coalesce("stone_key", _lit_long(UNKNOWN_KEY)).alias("stone_key"),
         F.coalesce("alloy_key", _lit_long(UNKNOWN_KEY)).alias("alloy_key"),
         "stone_option",
@@ -407,23 +417,39 @@ def stg_sales_order(
     lines: DataFrame,
     locations: DataFrame,
     rates: DataFrame,
-    options: DataFrame,
+    stones: DataFrame,
+    alloys: DataFrame,
     run_ts: dt.datetime,
 ) -> DataFrame:
     """Sales lines in USD at order-product grain, keyed, defaulted and stamped.
 
     ``lines`` are checkout lines, ``locations`` stg_location, ``rates``
-    rate_lookup and ``options`` stg_option.  Lines are collapsed first and
-    located, converted and linked afterwards: the location of a line depends
-    only on its IP address, so joining after the aggregation gives the same
-    rows while the joins see far fewer of them.
+    rate_lookup, ``stones`` and ``alloys`` stg_stone and stg_alloy.  Lines are
+    collapsed first and located, converted and linked afterwards: the location
+    of a line depends only on its IP address, so joining after the
+    aggregation gives the same rows while the joins see far fewer of them.
+
+    The option key is stg_option's key for the line's label pair.  Every
+    line's own pair (both labels sapphire-repaired) is one of stg_option's
+    pairs, so that key follows from the two labels and the stone and alloy
+    names alone -- except that a sales alloy label still containing
+    'saphire' (sales do not repair alloys) matches no pair and has no key.
+    The fact therefore joins the two small label tables instead of
+    re-reading every checkout cart for the pair table.
     """
     grouped = collapse_order_lines(lines)
     ip_keys = locations.select("ip_address", "location_key").distinct()
     located = grouped.join(ip_keys, "ip_address", "left")
     converted = located.join(rates.select("currency_symbol", "exchange_rate_to_usd"), "currency_symbol", "left")
-    linked = converted.join(
-        options.select("stone_option", "alloy_option", "option_key"), ["stone_option", "alloy_option"], "left"
+    linked = (
+        converted.join(_stone_lookup(stones, "stone_option"), "stone_option", "left")
+        .join(_alloy_lookup(alloys, "alloy_option"), "alloy_option", "left")
+        .withColumn(
+            "option_key",
+            F.when(F.col("alloy_option").contains("saphire"), F.lit(None).cast("bigint")).otherwise(
+                option_key(F.col("stone_key"), F.col("alloy_key"))
+            ),
+        )
     )
     sales_key = surrogate_key(
         F.col("location_key"), F.col("order_key"), F.col("product_key"), F.date_format("local_time", "HHmmss")

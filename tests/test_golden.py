@@ -175,3 +175,19 @@ def test_planted_violations_are_counted(spark):
     assert report[("stg_location", "ip_address", "unique")] == 1
     assert report[("product_crawl", "product_id", "relationship")] == 1
     assert report[("fact_sales_order", "currency_symbol", "relationship")] == 1
+
+
+def test_unrepaired_sapphire_alloy_finds_no_option(spark):
+    """Sales repair 'saphire' only in stones; an alloy label containing it matches no option pair."""
+    odd_alloy = event("e8", t(4, 9), "192.0.2.1", "4", "c@example.com", ".de", "106",
+                      [line(20, 1, "10", "€", [("diamond", "Ruby"), ("alloy", "Saphire")])])
+    plain_alloy = event("e9", t(4, 10), "192.0.2.1", "4", "c@example.com", ".de", "107",
+                        [line(20, 1, "10", "€", [("diamond", "Ruby"), ("alloy", "Sapphire")])])
+    w = build(spark, events=golden_events(spark, extra=[odd_alloy, plain_alloy]))
+    options = {(r["stone_option"], r["alloy_option"]): r["option_key"] for r in w.options.collect()}
+    assert options[("ruby", "sapphire")] is not None
+    keys = {r["order_key"]: r["option_key"] for r in w.fact.collect()}
+    assert keys[106] == -1
+    assert keys[107] == options[("ruby", "sapphire")]
+    by_pair = w.fact.join(w.options.select("option_key").distinct(), "option_key", "left_semi").count()
+    assert by_pair == w.fact.where("option_key <> -1").count()
