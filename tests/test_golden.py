@@ -189,5 +189,6 @@ def test_unrepaired_sapphire_alloy_finds_no_option(spark):
     keys = {r["order_key"]: r["option_key"] for r in w.fact.collect()}
     assert keys[106] == -1
     assert keys[107] == options[("ruby", "sapphire")]
-    by_pair = w.fact.join(w.options.select("option_key").distinct(), "option_key", "left_semi").count()
-    assert by_pair == w.fact.where("option_key <> -1").count()
+    known = w.fact.where("option_key <> -1")
+    by_pair = known.join(w.options.select("option_key").distinct(), "option_key", "left_semi").count()
+    assert by_pair == known.count()
