@@ -82,6 +82,17 @@ def storefront(url: Column | str) -> Column:
     return F.upper(nullif_empty(F.regexp_extract(col_of(url), r"\.([a-z]+)/", 1)))
 
 
+# Event ids are 12-byte object ids written as 24 hex digits; their first four
+# bytes are the insert time in whole seconds since the epoch.
+OBJECT_ID_TEXT = r"^[0-9a-fA-F]{24}$"
+
+
+def id_arrival_seconds(text: Column | str) -> Column:
+    """Insert time (epoch seconds) carried by an object-id event id, else NULL."""
+    t = col_of(text)
+    return F.when(t.rlike(OBJECT_ID_TEXT), F.conv(F.substring(t, 1, 8), 16, 10).cast("bigint"))
+
+
 def normalized_price_text(price: Column | str) -> Column:
     """Rewrite a mixed-locale price so that '.' is the only decimal mark.
 

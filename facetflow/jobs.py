@@ -480,3 +480,8 @@ def checkout_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 def checkout_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct devices per day at each step from product view to completed checkout."""
     return reports.checkout_funnel(Inputs(spark, source_dir).events)
+
+
+def late_event_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events per arrival day by how many days late they arrive, to size the fact's day-replacement window."""
+    return diagnostics.late_event_lag(Inputs(spark, source_dir).events)
