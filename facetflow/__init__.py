@@ -10,4 +10,4 @@ selections into the Parquet scans and keep the work inside whole-stage codegen.
 
 __all__ = ["__version__"]
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

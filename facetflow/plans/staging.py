@@ -279,20 +279,44 @@ STONE_LABEL = "diamond"
 ALLOY_LABEL = "alloy"
 
 
+# Bits of option_values' ``kinds`` mask: the option kinds a value label appeared under.
+STONE_BIT, ALLOY_BIT = 1, 2
+
+
 def option_values(events: DataFrame) -> DataFrame:
-    """Distinct (option_label, value_label) of stone and alloy options over all carts.
+    """Distinct raw value labels of stone and alloy options over all carts.
 
-    Stones and alloys both start from this one distinct, so a plan that needs
-    both reads the option arrays once and reuses the shuffle.
+    One row per value label with ``kinds``, a bit mask of the option kinds
+    it appeared under (STONE_BIT, ALLOY_BIT).  Stones and alloys both filter
+    on that one aggregate column: the filter cannot be pushed below the
+    aggregation and column pruning cannot split it, so a plan needing both
+    scans the option arrays once and reuses the shuffle.
     """
     opts = nested.explode_cart_options(events).where(F.col("option_label").isin(STONE_LABEL, ALLOY_LABEL))
-    return opts.select("option_label", "value_label").distinct()
+    kind = F.when(F.col("option_label") == F.lit(STONE_LABEL), F.lit(STONE_BIT)).otherwise(F.lit(ALLOY_BIT))
+    return merge_option_values(opts.select("value_label", kind.alias("kinds")))
+
+
+def merge_option_values(values: DataFrame) -> DataFrame:
+    """Combine (value_label, kinds) rows into one row per value label.
+
+    The label is returned as an aggregate of its own group (max of one
+    value) rather than as the grouping column, so filters that consumers
+    derive from their normalized names stay above the shared aggregation.
+    """
+    return values.groupBy(F.col("value_label").alias("group_label")).agg(
+        F.max("value_label").alias("value_label"), F.bit_or("kinds").alias("kinds")
+    ).drop("group_label")
+
+
+def _has_kind(bit: int) -> Column:
+    return F.col("kinds").bitwiseAND(F.lit(bit)) != F.lit(0)
 
 
 def stg_stone(events: DataFrame, values: DataFrame | None = None) -> DataFrame:
     """Distinct normalized diamond-option labels over all carts, keyed, plus (-1, 'XNA')."""
     values = option_values(events) if values is None else values
-    opts = values.where(F.col("option_label") == F.lit(STONE_LABEL))
+    opts = values.where(_has_kind(STONE_BIT))
     names = opts.select(labels.option_label("value_label", repair_sapphire=True).alias("stone_name")).distinct()
     keyed = names.select(surrogate_key(F.col("stone_name")).alias("stone_key"), "stone_name")
     return append_unknown_member(keyed, {"stone_key": UNKNOWN_KEY, "stone_name": UNKNOWN_TEXT})
@@ -301,7 +325,7 @@ def stg_stone(events: DataFrame, values: DataFrame | None = None) -> DataFrame:
 def stg_alloy(events: DataFrame, values: DataFrame | None = None) -> DataFrame:
     """Distinct normalized alloy labels, classified and keyed, plus an unknown row."""
     values = option_values(events) if values is None else values
-    opts = values.where(F.col("option_label") == F.lit(ALLOY_LABEL))
+    opts = values.where(_has_kind(ALLOY_BIT))
     names = opts.select(labels.option_label("value_label", repair_sapphire=False).alias("alloy_name")).distinct()
     fineness = labels.alloy_fineness(F.col("alloy_name"))
     classified = names.select(

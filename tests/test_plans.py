@@ -40,3 +40,13 @@ def test_marts_aggregate_before_joining_users(spark, sf001):
     w = Inputs(spark, sf001)
     plan = plan_text(marts.mart_daily_revenue(w.fact, w.dim_date, w.users))
     assert "HashAggregate" in plan and "partial_sum" in plan
+
+
+def test_stone_and_alloy_labels_share_one_scan_of_the_option_arrays(spark, sf001):
+    fact = Inputs(spark, sf001).fact
+    fact.collect()
+    plan = plan_text(fact)
+    final = plan[plan.index("isFinalPlan=true"):] if "isFinalPlan=true" in plan else plan
+    final = final[: final.index("+- == Initial Plan ==")] if "+- == Initial Plan ==" in final else final
+    assert "ReusedExchange" in final
+    assert final.count("tracking_events.parquet") == 2  # checkout lines, and option labels once
