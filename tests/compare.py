@@ -30,12 +30,12 @@ def norm(v, digits: int = 17):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if hasattr(v, "asDict"):  # a Spark struct (a tuple subclass): compare by field name, as DuckDB's dicts
+        return norm(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return norm(v.asDict(), digits)
     return v
 
 
