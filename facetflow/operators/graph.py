@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetflow.session import checkpoint_root
+from facetflow.session import checkpoint_root, cut_lineage
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -30,18 +30,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
+    links = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = cut_lineage(nodes.select("node").distinct().select("node", F.col("node").alias("label")))
     while True:
         offered = links.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst").select(
             F.col("src").alias("node"), F.col("offer").alias("label")
         )
         spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (
+        jumped = cut_lineage(
             spread.alias("a")
             .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
             .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        ).checkpoint()
+        )
         settled = (
             jumped.alias("n")
             .join(labels.alias("o"), "node")

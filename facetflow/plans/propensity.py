@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetflow.functions.text import utrim
+from facetflow.session import cut_lineage
 
 COMPLETED = "checkout_success"
 # Browsing event types counted as features (compared trimmed and lower-cased).
@@ -75,13 +76,13 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def checkout_propensity(events: DataFrame) -> DataFrame:
     """Score every visitor with a model fitted on all visitors."""
-    features = visitor_features(events).checkpoint()
+    features = cut_lineage(visitor_features(events))
     return score(fit_propensity(features), features)
 
 
 def held_out_auc(events: DataFrame, test_share: float = 0.3, seed: int = 7) -> float:
     """Area under the ROC curve on visitors held out of training (split by device hash)."""
-    features = visitor_features(events).checkpoint()
+    features = cut_lineage(visitor_features(events))
     bucket = (F.abs(F.xxhash64("device_id", F.lit(seed))) % 1000) < int(test_share * 1000)
     train, test = features.where(~bucket), features.where(bucket)
     scored = fit_propensity(train).transform(_design(test))

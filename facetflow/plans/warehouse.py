@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from facetflow.plans import dimensions, loads, marts
 from facetflow.plans.facts import FACT_COLUMNS
 from facetflow.plans.inputs import Inputs
+from facetflow.session import cut_lineage
 from facetflow.sources import sinks
 
 MANIFEST = "_manifest"
@@ -62,7 +63,7 @@ def build_warehouse(w: Inputs, dest: str) -> DataFrame:
     # label and user stages feed several tables.  Each is written once to
     # the checkpoint folder instead of being recomputed from the events.
     for stage in ("cart_rows", "option_values", "stones", "alloys", "options", "users"):
-        setattr(w, stage, getattr(w, stage).checkpoint())
+        setattr(w, stage, cut_lineage(getattr(w, stage)))
 
     def write(name: str, df: DataFrame, partition_by=None) -> DataFrame:
         writer = df.write.mode("errorifexists")

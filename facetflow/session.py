@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -44,6 +45,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current.rstrip("/").rsplit("/", 1)[0]
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared checkpoint folder, computed once.
+
+    A reliable checkpoint runs the plan for its action and again to write
+    the files.  The rows are cached only while the checkpoint is written, so
+    the second pass reads the cache; afterwards the DataFrame reads the
+    checkpoint files, which survive the loss of any executor.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run's data."""
     return f"{checkpoint_root(spark).rstrip('/')}/facetflow/{purpose}/{uuid.uuid4().hex}"
