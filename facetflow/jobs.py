@@ -485,3 +485,9 @@ def checkout_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_event_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events per arrival day by how many days late they arrive, to size the fact's day-replacement window."""
     return diagnostics.late_event_lag(Inputs(spark, source_dir).events)
+
+
+def buyer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registered external buyers per first-purchase month who buy again N months later, with their revenue."""
+    w = Inputs(spark, source_dir)
+    return reports.buyer_cohort_retention(w.fact, w.dim_date, w.users)

@@ -251,3 +251,51 @@ def checkout_funnel(events: DataFrame) -> DataFrame:
         "completion_rate",
         F.when(F.col("viewed_devices") > 0, F.col("completed_devices") / F.col("viewed_devices")),
     )
+
+
+GUEST_KEYS = (UNKNOWN_KEY, 0)
+
+
+def buyer_cohort_retention(
+    fact: DataFrame, dates: DataFrame, users: DataFrame, marker: str = INTERNAL_MARKER
+) -> DataFrame:
+    """Registered external buyers per first-purchase month and month of activity.
+
+    A buyer is a user other than the guest keys (-1, and 0 which guests also
+    send) with a sales line on a known date; the cohort is the calendar
+    month of the first such line.  For each cohort and ``months_since`` the
+    report gives the buyers active that month, the cohort's size, their share
+    (retention), revenue and lines.
+
+    The guest keys, which own most lines, are dropped before anything
+    shuffles; the fact is rolled up per (user, day) map-side, then per
+    (user, month).  Each user's cohort is the minimum of their months, joined
+    back on the user key, so no window ever gathers a user's history.
+    """
+    pre = fact_rollup(fact.where(~F.col("user_key").isin(*GUEST_KEYS)), ["user_key", "date_key"])
+    kept = external_only(with_email(with_date(pre, dates), users), F.col("email"), marker)
+    monthly = (
+        kept.where(F.col("date").isNotNull())
+        .groupBy("user_key", F.trunc("date", "month").alias("month"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
+    )
+    cohorts = monthly.groupBy("user_key").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_buyers"))
+    activity = (
+        monthly.join(cohorts, "user_key")
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.sum("revenue").cast("double").alias("revenue"),
+            F.sum("lines").cast("bigint").alias("line_count"),
+        )
+    )
+    return activity.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "buyers",
+        "cohort_buyers",
+        (F.col("buyers") / F.col("cohort_buyers")).alias("retention"),
+        "revenue",
+        "line_count",
+    )
