@@ -491,3 +491,8 @@ def buyer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registered external buyers per first-purchase month who buy again N months later, with their revenue."""
     w = Inputs(spark, source_dir)
     return reports.buyer_cohort_retention(w.fact, w.dim_date, w.users)
+
+
+def product_view_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product, views and viewing devices against checkout lines and units."""
+    return reports.product_view_conversion(Inputs(spark, source_dir).events)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facetflow.functions import parse
 from facetflow.functions.measures import line_total, money_total
 from facetflow.functions.text import utrim
+from facetflow.operators.nested import explode_cart
 from facetflow.operators.relational import rank_in_group
 from facetflow.plans.marts import (
     INTERNAL_MARKER,
@@ -299,3 +301,42 @@ def buyer_cohort_retention(
         "revenue",
         "line_count",
     )
+
+
+def product_view_conversion(events: DataFrame) -> DataFrame:
+    """Per product: views, distinct viewing devices, checkout lines, units and lines per view.
+
+    Event types are compared trimmed and lower-cased, as in the funnel.
+    Views are product_view events whose product id reads as an integer;
+    purchases are the cart lines of checkout_success events.  Both sides are
+    aggregated per product before they meet in a full outer join, so a
+    product with a large share of the traffic collapses map-side, and
+    products bought without a recorded view (or viewed, never bought) stay.
+    """
+    kind = F.lower(utrim("collection"))
+    views = (
+        events.where(kind == F.lit("product_view"))
+        .select(parse.integer_of(utrim("product_id")).alias("product_key"), "device_id")
+        .where(F.col("product_key").isNotNull())
+    )
+    per_device = views.groupBy("product_key", "device_id").agg(F.count(F.lit(1)).alias("n"))
+    viewed = per_device.groupBy("product_key").agg(F.sum("n").alias("views"), F.count("device_id").alias("viewers"))
+    lines = explode_cart(events.where(kind == F.lit("checkout_success"))).select(
+        F.col("line.product_id").alias("product_key"), F.col("line.amount").alias("amount")
+    )
+    bought = (
+        lines.where(F.col("product_key").isNotNull())
+        .groupBy("product_key")
+        .agg(F.count(F.lit(1)).alias("checkout_lines"), F.sum("amount").alias("units"))
+    )
+    joined = viewed.join(bought, "product_key", "full")
+    views_n = F.coalesce("views", F.lit(0)).cast("bigint")
+    lines_n = F.coalesce("checkout_lines", F.lit(0)).cast("bigint")
+    return joined.select(
+        "product_key",
+        views_n.alias("views"),
+        F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers"),
+        lines_n.alias("checkout_lines"),
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+        F.when(views_n > 0, lines_n / views_n).alias("lines_per_view"),
+    )
