@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetflow.operators.joins import broadcast_if_small
 from facetflow.sources import sinks
 
 
@@ -64,4 +65,5 @@ class BatchLog:
         data = data.withColumn("batch_id", F.col("batch_id").cast("bigint")).withColumn(
             "attempt", F.col("attempt").cast("string")
         )
-        return data.join(F.broadcast(marks), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        # One marker row per batch: it grows with the stream's life, so it is broadcast only after a size check.
+        return data.join(broadcast_if_small(marks), ["batch_id", "attempt"], "left_semi").drop("attempt")
