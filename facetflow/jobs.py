@@ -496,3 +496,8 @@ def buyer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_view_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product, views and viewing devices against checkout lines and units."""
     return reports.product_view_conversion(Inputs(spark, source_dir).events)
+
+
+def session_cart_abandonment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, device sessions (30-minute inactivity gap) with a cart add that completed no checkout."""
+    return reports.session_cart_abandonment(Inputs(spark, source_dir).events)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from facetflow.functions import parse
 from facetflow.functions.measures import line_total, money_total
@@ -340,3 +341,55 @@ def product_view_conversion(events: DataFrame) -> DataFrame:
         F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
         F.when(views_n > 0, lines_n / views_n).alias("lines_per_view"),
     )
+
+
+SESSION_GAP_MINUTES = 30
+
+
+def session_cart_abandonment(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per UTC day of session start: device sessions, those with a cart add, completed and abandoned ones.
+
+    A device's events form one session until a pause of ``gap_minutes`` or
+    more.  An abandoned session added to the cart and completed no checkout;
+    event types are compared trimmed and lower-cased.
+
+    Events are first collapsed to one row per (device, minute) with the
+    minute's first and last time stamps, combined map-side.  Events inside a
+    minute are always in one session, and consecutive minutes are split
+    exactly when the next minute's first event comes ``gap_minutes`` or more
+    after the previous minute's last, so the sessions are the same as over
+    single events while a device -- even one sending a large share of all
+    traffic -- has at most 1,440 rows per day in the per-device window.
+    """
+    kind = F.lower(utrim("collection"))
+    per_minute = (
+        events.where(F.col("device_id").isNotNull())
+        .groupBy("device_id", F.date_trunc("minute", "time_stamp").alias("minute"))
+        .agg(
+            F.min("time_stamp").alias("first_ts"),
+            F.max("time_stamp").alias("last_ts"),
+            F.bool_or(F.coalesce(kind == F.lit("cart_add"), F.lit(False))).alias("added"),
+            F.bool_or(F.coalesce(kind == F.lit("checkout_success"), F.lit(False))).alias("completed"),
+        )
+    )
+    by_time = Window.partitionBy("device_id").orderBy("minute")
+    pause = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(by_time))
+    starts = per_minute.withColumn(
+        "new_session", F.coalesce(pause >= F.lit(gap_minutes * 60 * 1_000_000), F.lit(True)).cast("int")
+    )
+    numbered = starts.withColumn(
+        "session_no", F.sum("new_session").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    sessions = numbered.groupBy("device_id", "session_no").agg(
+        F.min("first_ts").alias("start"), F.bool_or("added").alias("added"), F.bool_or("completed").alias("completed")
+    )
+    daily = sessions.groupBy(F.to_date("start").alias("date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("added").alias("cart_sessions"),
+        F.count_if("completed").alias("completed_sessions"),
+        F.count_if(F.col("added") & ~F.col("completed")).alias("abandoned_sessions"),
+    )
+    return daily.withColumn(
+        "abandonment_rate",
+        F.when(F.col("cart_sessions") > 0, F.col("abandoned_sessions") / F.col("cart_sessions")),
+    )
