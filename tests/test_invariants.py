@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from facetflow import jobs
 from facetflow.plans import marts
 from facetflow.plans.inputs import Inputs
+from facetflow.session import cut_lineage
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf01):
@@ -39,3 +40,11 @@ def test_odd_rows_run_through_the_reports(spark, data_root):
     w = Inputs(spark, odd)
     assert w.fact.where(F.col("sales_order_key").isNull()).count() == 0
     assert w.fact.where("product_amount IS NULL OR product_price_usd IS NULL").count() == 0
+
+
+def test_cut_lineage_keeps_rows_and_releases_the_cache(spark):
+    df = spark.range(200).withColumn("x", F.col("id") * 2).where(F.col("id") % 3 != 0)
+    cut = cut_lineage(df)
+    assert sorted(cut.collect()) == sorted(df.collect())
+    assert "ExistingRDD" in cut._jdf.queryExecution().executedPlan().toString()
+    assert not df.is_cached
