@@ -501,3 +501,9 @@ def product_view_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
 def session_cart_abandonment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day, device sessions (30-minute inactivity gap) with a cart add that completed no checkout."""
     return reports.session_cart_abandonment(Inputs(spark, source_dir).events)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per registered external buyer: orders, lines, units, USD revenue, first and last purchase day."""
+    w = Inputs(spark, source_dir)
+    return reports.customer_lifetime_value(w.fact, w.dim_date, w.users)

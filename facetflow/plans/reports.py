@@ -393,3 +393,29 @@ def session_cart_abandonment(events: DataFrame, gap_minutes: int = SESSION_GAP_M
         "abandonment_rate",
         F.when(F.col("cart_sessions") > 0, F.col("abandoned_sessions") / F.col("cart_sessions")),
     )
+
+
+def customer_lifetime_value(
+    fact: DataFrame, dates: DataFrame, users: DataFrame, marker: str = INTERNAL_MARKER
+) -> DataFrame:
+    """Per registered external buyer: email, orders, lines, units, USD revenue, first and last purchase day.
+
+    Buyers are users other than the guest keys with a sales line on a known
+    date, internal users and users without an email left out as in the
+    marts.  The fact is rolled up per (user, day, order) map-side before the
+    joins, so each buyer's history reaches the final grouping as at most one
+    row per order and day.
+    """
+    pre = fact_rollup(fact.where(~F.col("user_key").isin(*GUEST_KEYS)), ["user_key", "date_key", "order_key"])
+    kept = external_only(with_email(with_date(pre, dates), users), F.col("email"), marker).where(
+        F.col("date").isNotNull()
+    )
+    return kept.groupBy("user_key", "email").agg(
+        F.countDistinct(F.when(F.col("order_key") != UNKNOWN_KEY, F.col("order_key"))).alias("orders"),
+        F.sum("lines").cast("bigint").alias("line_count"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.countDistinct("date").alias("active_days"),
+    )
