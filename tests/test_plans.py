@@ -23,7 +23,8 @@ def test_checkout_filter_and_columns_reach_the_scan(spark, sf001):
 @pytest.mark.parametrize(
     "name",
     ["stg_sales_order", "stg_user", "stg_products", "order_summary", "duplicate_event_ids", "multi_email_users",
-     "revenue_by_alloy", "top_products_per_country", "checkout_parse_failures"],
+     "revenue_by_alloy", "top_products_per_country", "checkout_parse_failures", "late_event_lag",
+     "buyer_cohort_retention", "product_view_conversion", "session_cart_abandonment", "customer_lifetime_value"],
 )
 def test_no_python_and_no_cartesian(spark, sf001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf001))
