@@ -272,8 +272,10 @@ def buyer_cohort_retention(
 
     The guest keys, which own most lines, are dropped before anything
     shuffles; the fact is rolled up per (user, day) map-side, then per
-    (user, month).  Each user's cohort is the minimum of their months, joined
-    back on the user key, so no window ever gathers a user's history.
+    (user, month).  A user's cohort is a window minimum over their own
+    months (at most one row per month, however much they buy), and the
+    cohort's size is its month-0 buyer count, read from the small final
+    aggregate, so the plan needs no join back and reads the fact once.
     """
     pre = fact_rollup(fact.where(~F.col("user_key").isin(*GUEST_KEYS)), ["user_key", "date_key"])
     kept = external_only(with_email(with_date(pre, dates), users), F.col("email"), marker)
@@ -282,18 +284,16 @@ def buyer_cohort_retention(
         .groupBy("user_key", F.trunc("date", "month").alias("month"))
         .agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
     )
-    cohorts = monthly.groupBy("user_key").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_buyers"))
-    activity = (
-        monthly.join(cohorts, "user_key")
-        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
-        .agg(
-            F.count(F.lit(1)).alias("buyers"),
-            F.sum("revenue").cast("double").alias("revenue"),
-            F.sum("lines").cast("bigint").alias("line_count"),
-        )
+    tagged = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_key")))
+    activity = tagged.groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    ).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.sum("lines").cast("bigint").alias("line_count"),
     )
-    return activity.join(sizes, "cohort_month").select(
+    cohort_size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return activity.withColumn("cohort_buyers", cohort_size).select(
         "cohort_month",
         "months_since",
         "buyers",
