@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from facetflow.llm import packing
+from facetflow.llm import neardup, packing
 from facetflow.llm.tables import read_table
 
 
@@ -17,3 +17,8 @@ def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's tokens placed in gapless training sequences of 4096."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(read_table(spark, source_dir, "documents"), tokenizer)
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and near-duplicate group."""
+    return neardup.near_duplicates(read_table(spark, source_dir, "documents"), shingle_words=3, max_bits=2)
