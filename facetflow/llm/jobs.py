@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from facetflow.llm import neardup, packing
+from facetflow.llm import decontaminate, neardup, packing
 from facetflow.llm.tables import read_table
 
 
@@ -22,3 +23,11 @@ def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return neardup.near_duplicates(read_table(spark, source_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that lie in a ten-word window of a benchmark item."""
+    docs, items = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+    found = decontaminate.benchmark_overlap(docs, items, window_words=10)
+    listed = F.sha2(F.concat_ws(",", "items"), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), listed.alias("items_sha256"), "contaminated")
