@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import decontaminate, neardup, packing
+from facetflow.llm import decontaminate, linededup, neardup, packing
 from facetflow.llm.tables import read_table
 
 
@@ -31,3 +31,8 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     found = decontaminate.benchmark_overlap(docs, items, window_words=10)
     listed = F.sha2(F.concat_ws(",", "items"), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), listed.alias("items_sha256"), "contaminated")
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text without the passages that earlier documents hold."""
+    return linededup.repeated_line_report(read_table(spark, source_dir, "documents"))
