@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import decontaminate, linededup, neardup, packing
+from facetflow.llm import decontaminate, linededup, neardup, packing, quality
 from facetflow.llm.tables import read_table
 
 
@@ -36,3 +36,9 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text without the passages that earlier documents hold."""
     return linededup.repeated_line_report(read_table(spark, source_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's quality counts and whether the rules keep it."""
+    too_short_or_repetitive = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
+    return quality.judge_quality(read_table(spark, source_dir, "documents"), always=too_short_or_repetitive)

@@ -26,59 +26,90 @@ from pyspark.sql import functions as F
 
 from facetflow.llm.tables import stored
 
-#: Words whose ids a Python worker remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers at most.
+CACHED_WORDS = 2_000_000
 #: Pieces of one length that are numbered in one sort.
 NUMBERED_TOGETHER = 1_000_000
 
 
+class WordIds(dict):
+    """Token ids of the words seen lately, within a fixed number of entries.
+
+    When the newer half is full it becomes the older half and the previous
+    older half is dropped; a word looked up in the older half moves back.
+    """
+
+    older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.older[word]
+        return ids
+
+    def age(self) -> None:
+        if len(self) > CACHED_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str):
-    """The tokenizer and its remembered words, kept for the life of a worker."""
+    """The tokenizer, its special tokens and its remembered words, kept for the life of a worker."""
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition), {}
-
-
-def _separator(tokenizer) -> tuple[str, int] | None:
-    """A special token that can stand between words that are encoded together."""
-    for token_id, token in sorted(tokenizer.get_added_tokens_decoder().items()):
-        if token.special and not token.normalized:
-            return token.content, token_id
-    return None
+    tokenizer = Tokenizer.from_str(definition)
+    specials = {token.content: i for i, token in sorted(tokenizer.get_added_tokens_decoder().items())}
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    by_word = bool(specials) and ids("One, two\n THREE") == [i for word in ("one", ",", "two", "three") for i in ids(word)]
+    return tokenizer, specials, WordIds() if by_word else None
 
 
 def encode_texts(texts: list[str], definition: str) -> list[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit integers.
 
-    For a tokenizer that drops white space, a text's ids are those of its
-    space-separated words in order, so each distinct word is encoded once.
-    Words that spell a special token, and control characters that Python but
-    not the tokenizer takes for white space, make the text be encoded whole.
+    If the tokenizer lower-cases, drops white space and splits letters from
+    punctuation, a text's ids are those of its words in order, so each
+    distinct word is encoded once.  Other tokenizers get whole texts.  Texts that spell a special token, or hold
+    control characters that Python but not the tokenizer takes for white
+    space, are encoded whole.
     """
-    tokenizer, known = _tokenizer(definition)
-    separator, separator_id = _separator(tokenizer) or (None, None)
+    tokenizer, specials, known = _tokenizer(definition)
 
     def whole(text: str) -> bytes:
         return np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    if separator is None:
+    if known is None:
         return [whole(text) for text in texts]
-    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    odd = [any(c in text for c in "\x1c\x1d\x1e\x1f") or any(s in text for s in specials) for text in texts]
-    split = [None if o else text.split() for text, o in zip(texts, odd)]
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    new = list({word for words in split if words for word in words if word not in known})
-    for at in range(0, len(new), 2000):
-        words = new[at : at + 2000]
-        ids = np.asarray(tokenizer.encode(separator.join(words), add_special_tokens=False).ids, dtype="<u4")
-        ends = np.flatnonzero(ids == separator_id)
+    odd = [any(c in text for c in ("\x1c", "\x1d", "\x1e", "\x1f", *specials)) for text in texts]
+    split = [[] if o else text.split() for text, o in zip(texts, odd, strict=True)]
+    known.age()
+    new = set().union(*split).difference(known).difference(known.older)
+    # Most new words are known ones with a capital letter or closing mark.
+    parts = {word: _stem_and_mark(word) for word in new}
+    missing = {part for pair in parts.values() for part in pair if part}.difference(known).difference(known.older)
+    _encode_words(list(missing), tokenizer, specials, known)
+    for word, (stem, mark) in parts.items():
+        known[word] = known[stem] + known[mark] if mark else known[stem]
+    return [whole(text) if o else b"".join(map(known.__getitem__, words)) for text, words, o in zip(texts, split, odd, strict=True)]
+
+
+def _stem_and_mark(word: str) -> tuple[str, str]:
+    """An all-letter word in lower case and the one mark after it, or the word as it is."""
+    stem, mark = (word, "") if word[-1].isalpha() else (word[:-1], word[-1])
+    if stem.isalpha() and mark in ("", ".", ",", "!", "?", ";", ":") and "\u03a3" not in stem:
+        return stem.lower(), mark
+    return word, ""
+
+
+def _encode_words(words: list[str], tokenizer, specials: dict[str, int], known: WordIds) -> None:
+    """Encode many words in few calls, told apart by a special token between them."""
+    separator, separator_id = next(iter(specials.items()))
+    for at in range(0, len(words), 2000):
+        some = words[at : at + 2000]
+        ids = np.asarray(tokenizer.encode(separator.join(some), add_special_tokens=False).ids, dtype="<u4")
         raw, begin = ids.tobytes(), 0
-        for word, end in zip(words, [*ends.tolist(), len(ids)], strict=True):
+        for word, end in zip(some, [*np.flatnonzero(ids == separator_id).tolist(), len(ids)], strict=True):
             known[word] = raw[4 * begin : 4 * end]
             begin = end + 1
-    return [whole(text) if words is None else b"".join([known[w] for w in words]) for text, words in zip(texts, split)]
 
 
 def tokenize_documents(
