@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import decontaminate, linededup, neardup, packing, quality
+from facetflow.llm import decontaminate, linededup, neardup, packing, quality, secrets, urlfilter
 from facetflow.llm.tables import read_table
 
 
@@ -42,3 +42,18 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's quality counts and whether the rules keep it."""
     too_short_or_repetitive = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
     return quality.judge_quality(read_table(spark, source_dir, "documents"), always=too_short_or_repetitive)
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every crawled page's address is allowed, and by which site rule."""
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+    return urlfilter.judge_urls(read_table(spark, source_dir, "pages"), rules)
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places of credentials in every document, with a digest of those found by format."""
+    found = secrets.find_secrets(read_table(spark, source_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    by_format = F.filter("spans", lambda s: s["kind"] != secrets.RANDOM)
+    return found.select("doc_id", *map(count, secrets.FORMATS), F.sha2(listed(by_format), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -32,23 +32,28 @@ CACHED_WORDS = 2_000_000
 NUMBERED_TOGETHER = 1_000_000
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of the words seen lately, within a fixed number of entries.
 
     When the newer half is full it becomes the older half and the previous
-    older half is dropped; a word looked up in the older half moves back.
+    older half is dropped; a word found in the older half moves back.
     """
 
-    older: dict[str, bytes] = {}
+    def __init__(self) -> None:
+        self.newer: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.older[word]
-        return ids
+    def unknown(self, words: set[str]) -> set[str]:
+        """Those of ``words`` without ids; the others are in the newer half afterwards."""
+        absent = words.difference(self.newer)
+        for word in [w for w in absent if w in self.older]:
+            self.newer[word] = self.older[word]
+            absent.discard(word)
+        return absent
 
     def age(self) -> None:
-        if len(self) > CACHED_WORDS // 2:
-            self.older = dict(self)
-            self.clear()
+        if len(self.newer) > CACHED_WORDS // 2:
+            self.newer, self.older = {}, self.newer
 
 
 @lru_cache(maxsize=2)
@@ -82,14 +87,13 @@ def encode_texts(texts: list[str], definition: str) -> list[bytes]:
     odd = [any(c in text for c in ("\x1c", "\x1d", "\x1e", "\x1f", *specials)) for text in texts]
     split = [[] if o else text.split() for text, o in zip(texts, odd, strict=True)]
     known.age()
-    new = set().union(*split).difference(known).difference(known.older)
     # Most new words are known ones with a capital letter or closing mark.
-    parts = {word: _stem_and_mark(word) for word in new}
-    missing = {part for pair in parts.values() for part in pair if part}.difference(known).difference(known.older)
-    _encode_words(list(missing), tokenizer, specials, known)
+    parts = {word: _stem_and_mark(word) for word in known.unknown(set().union(*split))}
+    _encode_words(list(known.unknown({part for pair in parts.values() for part in pair if part})), tokenizer, specials, known.newer)
+    ids = known.newer
     for word, (stem, mark) in parts.items():
-        known[word] = known[stem] + known[mark] if mark else known[stem]
-    return [whole(text) if o else b"".join(map(known.__getitem__, words)) for text, words, o in zip(texts, split, odd, strict=True)]
+        ids[word] = ids[stem] + ids[mark] if mark else ids[stem]
+    return [whole(text) if o else b"".join(map(ids.__getitem__, words)) for text, words, o in zip(texts, split, odd, strict=True)]
 
 
 def _stem_and_mark(word: str) -> tuple[str, str]:
@@ -100,7 +104,7 @@ def _stem_and_mark(word: str) -> tuple[str, str]:
     return word, ""
 
 
-def _encode_words(words: list[str], tokenizer, specials: dict[str, int], known: WordIds) -> None:
+def _encode_words(words: list[str], tokenizer, specials: dict[str, int], known: dict[str, bytes]) -> None:
     """Encode many words in few calls, told apart by a special token between them."""
     separator, separator_id = next(iter(specials.items()))
     for at in range(0, len(words), 2000):
