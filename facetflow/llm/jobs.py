@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import decontaminate, linededup, neardup, packing, quality, secrets, urlfilter
-from facetflow.llm.tables import read_table
+from facetflow.llm import decontaminate, linededup, neardup, packing, quality, secrets, toxicity, urlfilter
+from facetflow.llm.tables import fold, read_table
 
 
 def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,3 +57,12 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
     by_format = F.filter("spans", lambda s: s["kind"] != secrets.RANDOM)
     return found.select("doc_id", *map(count, secrets.FORMATS), F.sha2(listed(by_format), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's chance of being toxic; a third of the labels is held out."""
+    docs, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = toxicity.train_toxicity(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
