@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import decontaminate, linededup, neardup, packing, quality, secrets, toxicity, urlfilter
+from facetflow.llm import decontaminate, language, linededup, neardup, packing, quality, secrets, toxicity, urlfilter
 from facetflow.llm.tables import fold, read_table
 
 
@@ -66,3 +66,12 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language, learned from four of five folds of the documents."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = language.train_language_model(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify_languages(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
