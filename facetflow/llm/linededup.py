@@ -2,11 +2,12 @@
 
 A line ends at a line break, and also at a sentence end or before a
 capitalized word, so that a passage pasted into the middle of a paragraph
-still consists of whole lines.  A line that several documents share names the
-earliest of them as partner of all others; there are never more partners than
-lines, however many copies a line has.  Each document is aligned with its
-partners by patience diff, those named by the rarest lines first, and loses
-the aligned blocks that are long enough.
+still consists of whole lines.  Documents that share a block long enough to be
+deleted also share the hash of a run of lines in it, and the earliest document
+with such a run is the partner of all others; there are never more partners
+than lines, however many copies a run has.  Each document is aligned with its
+partners by patience diff, those named by the rarest runs first, and loses the
+aligned blocks that are long enough.
 """
 
 from __future__ import annotations
@@ -107,23 +108,59 @@ def without_repeats(text: str, partners: list[list[int]], block_words: int) -> t
     return "".join(kept), removed_lines, removed_words
 
 
-def _line_sequences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, lines) with the hashes of each row's lines in order."""
+def _run_ends(words: list[int], least: int) -> list[int]:
+    """For each line, the end of the shortest run from it with ``least`` words; short of that, none."""
+    ends, end, total = [], 0, 0
+    for own in words:
+        while total < least and end < len(words):
+            total += words[end]
+            end += 1
+        if total < least:
+            break
+        ends.append(end)
+        total -= own
+    return ends
+
+
+def anchor_runs(hashes: list[int], words: list[int], block_words: int) -> set[int]:
+    """Hashes of the runs that documents sharing a block of ``block_words`` words have in common.
+
+    Such a block begins with its shortest run of that many words.  Of the runs
+    of half as many words inside, both documents pick the smallest hash.
+    """
+    lines = np.asarray(hashes, dtype=np.int64)
+    halves = _run_ends(words, (block_words + 1) // 2)
+    runs = [xxhash.xxh3_64_intdigest(lines[start:end].tobytes()) - (1 << 63) for start, end in enumerate(halves)]
+    inside = 0
+    anchors = set()
+    for start, end in enumerate(_run_ends(words, block_words)):
+        while inside < len(halves) and halves[inside] <= end:
+            inside += 1
+        anchors.add(min(runs[start:inside]))
+    return anchors
+
+
+def _line_sequences(docs: DataFrame, id_col: str, text_col: str, block_words: int) -> DataFrame:
+    """(id, lines, anchors): hashes of each row's lines in order, and of those it is looked up by."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [line_hashes(split_lines(t.as_py())) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lines, pa.list_(pa.int64()))], ["id", "lines"])
+            lines, anchors = [], []
+            for text in batch.column(1):
+                parts = split_lines(text.as_py())
+                lines.append(line_hashes(parts))
+                anchors.append(list(anchor_runs(lines[-1], [len(x.split()) for x in parts], block_words)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.list_(pa.int64())) for x in (lines, anchors))], ["id", "lines", "anchors"])
 
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null and text is not null")
-    return source.mapInArrow(scan, f"id {source.schema['id'].dataType.simpleString()}, lines array<long>")
+    return source.mapInArrow(scan, f"id {source.schema['id'].dataType.simpleString()}, lines array<long>, anchors array<long>")
 
 
 def _partners(sequences: DataFrame) -> DataFrame:
     """(id, partners): the line sequences each document is to be aligned with, rarest link first."""
-    held = sequences.select("id", F.explode(F.array_distinct("lines")).alias("line"))
-    shared = held.groupBy("line").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("holders")).where("first_id < last_id")
-    pairs = held.join(shared, "line").where("id > first_id").groupBy("id", "first_id").agg(F.min("holders").alias("holders"))
+    held = sequences.select("id", F.explode("anchors").alias("run"))
+    shared = held.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("holders")).where("first_id < last_id")
+    pairs = held.join(shared, "run").where("id > first_id").groupBy("id", "first_id").agg(F.min("holders").alias("holders"))
     theirs = sequences.select(F.col("id").alias("first_id"), "lines")
     listed = F.array_sort(F.collect_list(F.struct("holders", "first_id", "lines")))
     return pairs.join(theirs, "first_id").groupBy("id").agg(listed.alias("partners")).select("id", F.col("partners.lines").alias("partners"))
@@ -141,13 +178,13 @@ def _cleaned(docs: DataFrame, id_col: str, text_col: str, block_words: int) -> D
         kinds = (("text", pa.string()), ("removed_lines", pa.int32()), ("removed_words", pa.int32()))
         return pa.StructArray.from_arrays([pa.array([row[k] for row in done], kind) for k, (_, kind) in enumerate(kinds)], [name for name, _ in kinds])
 
-    partners = _partners(stored(_line_sequences(docs, id_col, text_col), "document_lines"))
+    partners = _partners(stored(_line_sequences(docs, id_col, text_col, block_words), "document_lines"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     joined = rows.join(partners, F.col("row")[id_col] == partners["id"], "left")
     return joined.select("row", clean(F.col("row")[text_col], "partners").alias("cleaned"))
 
 
-def remove_repeated_lines(docs: DataFrame, block_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, block_words: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every block of lines deleted that an earlier document holds.
 
     Documents are ordered by id; the earliest keeps its lines, and a full copy
@@ -160,7 +197,7 @@ def remove_repeated_lines(docs: DataFrame, block_words: int = 25, id_col: str =
     return cleaned.select(*[F.col("cleaned.text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
-def repeated_line_report(docs: DataFrame, block_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_line_report(docs: DataFrame, block_words: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id column, removed_lines, removed_words and remaining text of every row of ``docs``."""
     cleaned = _cleaned(docs, id_col, text_col, block_words)
     return cleaned.select(F.col("row")[id_col].alias(id_col), "cleaned.removed_lines", "cleaned.removed_words", "cleaned.text")
