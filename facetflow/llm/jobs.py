@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import decontaminate, language, linededup, neardup, packing, quality, secrets, toxicity, urlfilter
+from facetflow.llm import contexttree, decontaminate, language, linededup, neardup, packing, quality, secrets, toxicity, urlfilter
 from facetflow.llm.tables import fold, read_table
+from facetflow.llm.wordscores import word_scores
 
 
 def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,3 +76,15 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = language.train_language_model(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.identify_languages(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by the byte model.
+
+    Both learn from six of seven folds of the documents.
+    """
+    docs = read_table(spark, source_dir, "documents")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    tree = contexttree.train_context_tree(docs.where(~held_out))
+    scores = word_scores(docs, ~held_out, extra={"held_out": held_out, "score": contexttree.tree_score(spark, F.col("text"), tree)})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
