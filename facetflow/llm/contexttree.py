@@ -170,7 +170,7 @@ class Scorer:
 
     def __init__(self, tree: ContextTree) -> None:
         self.tree = tree
-        self.shift = np.uint64(64 - max(8, int(len(tree.runs)).bit_length() + 2))
+        self.shift = np.uint64(64 - max(8, int(len(tree.runs)).bit_length() + 1))
         self.keys = np.zeros(1 << (64 - int(self.shift)), dtype=np.uint64)
         self.values = np.zeros(len(self.keys), dtype=np.float32)
         slots = self._slots(tree.runs)
@@ -199,7 +199,7 @@ class Scorer:
         return scores
 
 
-def train_context_tree(texts: DataFrame, depth: int = 4, max_runs: int = 1_000_000, text_col: str = "text") -> ContextTree:
+def train_context_tree(texts: DataFrame, depth: int = 5, max_runs: int = 2_000_000, text_col: str = "text") -> ContextTree:
     """Build the model for all of ``texts``, up to ``depth`` bytes of context.
 
     If the corpus has more than ``max_runs`` distinct runs, contexts lose

@@ -160,18 +160,8 @@ def _same(a: str, b: str, reach: int) -> Column:
     return F.greatest(F.lit(0), F.lit(0), *[F.when((F.size(a) >= n) & (F.size(b) >= n) & (F.slice(a, 1, n) == F.slice(b, 1, n)), n) for n in range(1, reach + 1)])
 
 
-def benchmark_overlap(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
-) -> DataFrame:
-    """How much of every document occurs in ``benchmark``.
-
-    Words are runs of digits, letters and non-ASCII characters, A-Z taken as
-    lower case.  Returns the id column, n_words, n_hit (words inside an
-    occurring window), items (the items' ids as sorted strings) and
-    contaminated.  Null texts have no words; an item without id counts its
-    hits but is not listed; repeated rows get equal results; other columns are
-    ignored.
-    """
+def _overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int, id_col: str, text_col: str, item_col: str, item_text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Every document's (id, text_key, n_words), and (hit_id, hit_key, n_hit, items) of those with hits."""
     items = stored(_fingerprinted(benchmark, item_col, item_text_col, window_words, None, None), "benchmark_fingerprints")
     wanted = items.select(F.col("id").cast("string").alias("item"), "n_words", F.inline("fingerprints"))
     wholes = sorted(r["n_words"] for r in wanted.where("whole").select("n_words").distinct().collect())
@@ -194,9 +184,33 @@ def benchmark_overlap(
         lambda done: done["total"],
     )
     by_document = hits.groupBy("id", "text_key").agg(covered.alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
-    overlap = by_document.withColumnsRenamed({"id": "hit_id", "text_key": "hit_key"})
-    joined = scanned.select("id", "text_key", "n_words").join(overlap, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key")), "left")
+    return scanned.select("id", "text_key", "n_words"), by_document.withColumnsRenamed({"id": "hit_id", "text_key": "hit_key"})
+
+
+def benchmark_overlap(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
+) -> DataFrame:
+    """How much of every document occurs in ``benchmark``.
+
+    Words are runs of digits, letters and non-ASCII characters, A-Z taken as
+    lower case.  Returns the id column, n_words, n_hit (words inside an
+    occurring window), items (the items' ids as sorted strings) and
+    contaminated.  Null texts have no words; an item without id counts its
+    hits but is not listed; repeated rows get equal results; other columns are
+    ignored.
+    """
+    scanned, overlap = _overlaps(docs, benchmark, window_words, id_col, text_col, item_col, item_text_col)
+    joined = scanned.join(overlap, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key")), "left")
     return joined.select(
         F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"),
     )
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
+) -> DataFrame:
+    """``docs`` without the rows whose text holds a window of ``benchmark``; all columns are kept."""
+    _, overlap = _overlaps(docs, benchmark, window_words, id_col, text_col, item_col, item_text_col)
+    same = docs[id_col].eqNullSafe(overlap["hit_id"]) & (F.xxhash64(docs[text_col].cast("string")) == overlap["hit_key"])
+    return docs.join(overlap, same, "left_anti")

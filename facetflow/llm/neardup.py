@@ -121,3 +121,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     return rows.join(group_of, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document, that of the smallest id, left of each near-duplicate group.
+
+    All columns are kept.  Of rows that repeat an id and text one stays.  A row
+    without id can't be told from others of its group and stays.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
+    copies = groups.where(F.col(f"`{id_col}`") != F.col("component_id")).select(F.col(f"`{id_col}`").alias("copy_id"))
+    return docs.join(copies, docs[id_col] == copies["copy_id"], "left_anti").dropDuplicates([id_col, text_col])

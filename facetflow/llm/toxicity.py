@@ -208,3 +208,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 5000,
         sample.unpersist()
     counts = np.asarray([r["counts"] for r in rows], dtype=float).reshape(-1, len(PATTERNS))
     return ToxicityModel(lexicon, tuple(fit_weights(counts, np.asarray([r["toxic"] for r in rows], dtype=float))))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, reject_from: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose score reaches ``reject_from``; all columns are kept."""
+    model = train_toxicity(docs, labels, id_col=id_col, text_col=text_col)
+    return docs.where(model.score(F.col(f"`{text_col}`").cast("string")) < reject_from)
