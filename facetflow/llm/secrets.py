@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import re
+import string
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +29,9 @@ FORMATS = {
 #: Reported for strings that only the Markov models find.
 RANDOM = "random"
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
-_SYMBOLS = 67
+_CHARACTERS = string.ascii_letters + string.digits + "+/_=-."
+#: How many observed pairs outweigh the frequencies of single characters.
+_PRIOR_PAIRS = 10
 
 Span = tuple[str, int, int]
 
@@ -53,11 +57,10 @@ def _apart(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
 class RandomnessModel:
     """Log-likelihood ratios, random over ordinary, of a character after another."""
 
-    ratios: dict[str, float]
-    unseen: dict[str, float]
+    ratios: dict[tuple[str, str], float]
 
-    def score(self, string: str) -> float:
-        return sum(self.ratios.get(pair, self.unseen.get(pair[0], 0.0)) for pair in map("".join, zip(" " + string, string, strict=False)))
+    def score(self, value: str) -> float:
+        return sum(self.ratios.get(pair, 0.0) for pair in zip(" " + value, value, strict=False))
 
 
 def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -80,20 +83,23 @@ def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def train_randomness(samples: DataFrame) -> RandomnessModel:
     """Fit both Markov models to ``samples`` (string, is_random).
 
-    Counts of character pairs are smoothed by one half, so a class without
-    samples is taken as uniform.
+    A pair's chance is drawn to how often its second character occurs at all,
+    and that to uniform, so a class without samples is taken as uniform.
     """
     pairs = samples.select("is_random", F.expr("explode(transform(sequence(1, length(string)), k -> substr(concat(' ', string), k, 2)))").alias("pair"))
     counts = {(r["is_random"], r["pair"]): r["count"] for r in pairs.where("length(pair) = 2").groupBy("is_random", "pair").count().collect()}
-    after: dict[tuple[bool, str], int] = {}
-    for (label, pair), n in counts.items():
-        after[label, pair[0]] = after.get((label, pair[0]), 0) + n
+    first: Counter[tuple[bool, str]] = Counter()
+    second: Counter[tuple[bool, str]] = Counter()
+    for (label, (a, b)), n in counts.items():
+        first[label, a] += n
+        second[label, b] += n
+    total = {label: sum(n for (own, _), n in second.items() if own == label) for label in (True, False)}
 
-    def ratio(pair: str) -> float:
-        chance = [(counts.get((label, pair), 0) + 0.5) / (after.get((label, pair[0]), 0) + 0.5 * _SYMBOLS) for label in (True, False)]
-        return math.log(chance[0] / chance[1])
+    def chance(label: bool, a: str, b: str) -> float:
+        alone = (second[label, b] + 0.5) / (total[label] + 0.5 * len(_CHARACTERS))
+        return (counts.get((label, a + b), 0) + _PRIOR_PAIRS * alone) / (first[label, a] + _PRIOR_PAIRS)
 
-    return RandomnessModel({pair: ratio(pair) for _, pair in counts}, {first: ratio(first + "\0") for _, first in after})
+    return RandomnessModel({(a, b): math.log(chance(True, a, b) / chance(False, a, b)) for a in " " + _CHARACTERS for b in _CHARACTERS})
 
 
 def secret_spans(text: Column, model: RandomnessModel, min_ratio: float, min_characters: int) -> Column:
@@ -106,9 +112,9 @@ def secret_spans(text: Column, model: RandomnessModel, min_ratio: float, min_cha
         for text in texts.to_pylist():
             spans = formatted_secrets(text or "")
             for start, end in _apart(text or "", spans):
-                string = text[start:end]
-                mixed = end - start >= min_characters and any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
-                if mixed and model.score(string) >= min_ratio:
+                value = text[start:end]
+                mixed = len(value) >= min_characters and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+                if mixed and model.score(value) >= min_ratio:
                     spans.append((RANDOM, start, end))
             found.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in sorted(spans, key=lambda s: (s[1], order[s[0]]))])
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))

@@ -50,7 +50,7 @@ _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 @lru_cache(maxsize=None)
 def _step(state: tuple[int, ...], tag: str | None) -> tuple[int, ...]:
     """The composed transducers' states after a word: for each context, how far it still reaches."""
-    return tuple(reach if tag == kind else max(0, left - 1) for left, (kind, reach) in zip(state, REACH.items(), strict=True))
+    return tuple(reach + 1 if tag == kind else max(0, left - 1) for left, (kind, reach) in zip(state, REACH.items(), strict=True))
 
 
 def clause_matches(tags: Iterable[str | None]) -> Iterator[tuple[str, bool, bool, bool]]:
