@@ -23,7 +23,7 @@ from facetflow.llm.tables import stored
 
 #: Stands before and after every text; it never occurs in UTF-8.
 EDGE = b"\xff"
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 19
 _HALF = np.log(0.5)
 
 
@@ -102,7 +102,7 @@ def _beginnings(runs: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ContextTree:
-    """Log10 chances of known runs, and the chance of a one bit at every node by depth."""
+    """Log10 chances of usual runs, and the chance of a one bit at every node by depth."""
 
     depth: int
     runs: np.ndarray
@@ -110,15 +110,19 @@ class ContextTree:
     nodes: tuple[tuple[np.ndarray, np.ndarray], ...]
 
     @staticmethod
-    def build(runs: np.ndarray, counts: np.ndarray, depth: int) -> ContextTree:
-        """Weight the trees of all eight bits for the corpus with these runs."""
+    def build(runs: np.ndarray, counts: np.ndarray, depth: int, least: int = 1) -> ContextTree:
+        """Weight the trees of all eight bits for the corpus with these runs.
+
+        Of the finished trees, nodes seen fewer than ``least`` times are left
+        out; the node above stands for them.
+        """
         order = np.argsort(runs)
         runs, counts = runs[order], counts[order].astype(float)
         chances = np.zeros(len(runs))
         levels: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(depth + 1)]
         for bit in range(8):
             keys, ones = _beginnings(runs, bit)
-            tree: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+            tree: list[tuple[np.ndarray, ...]] = []
             n0, n1 = np.where(ones, 0, counts), np.where(ones, counts, 0)
             for level in range(depth, -1, -1):  # from the longest contexts to none
                 keys, parent = np.unique(keys & _context(level), return_inverse=True)
@@ -130,25 +134,28 @@ class ContextTree:
                     weight = np.exp(own + _HALF - explained)
                 else:
                     explained, weight = own, np.ones(len(keys))
-                tree.append((keys, parent, (n1 + 0.5) / (n0 + n1 + 1), weight))
+                tree.append((keys, parent, (n1 + 0.5) / (n0 + n1 + 1), weight, n0 + n1))
             mixed, left = np.zeros(1), np.ones(1)
             above = np.zeros(len(tree[-1][0]), dtype=np.int64)
             for level in range(depth + 1):
-                keys, parent, one, weight = tree[depth - level]
+                keys, parent, one, weight, seen = tree[depth - level]
                 # Where the path goes no deeper, this node stands for all below.
-                levels[level].append((keys, mixed[above] + left[above] * one))
+                one_here = mixed[above] + left[above] * one
+                kept = seen >= least
+                levels[level].append((keys[kept], one_here[kept].astype(np.float32)))
                 mixed, left, above = mixed[above] + left[above] * weight * one, left[above] * (1 - weight), parent
-            one = levels[depth][-1][1][above]
-            chances += np.log10(np.where(ones, one, 1 - one))
+            chances += np.log10(np.where(ones, one_here[above], 1 - one_here[above]))
         nodes = []
         for parts in levels:
             keys, values = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
             order = np.argsort(keys)
-            nodes.append((keys[order], values[order].astype(np.float32)))
-        return ContextTree(depth, runs, chances.astype(np.float32), tuple(nodes))
+            nodes.append((keys[order], values[order]))
+            parts.clear()
+        usual = counts >= least
+        return ContextTree(depth, runs[usual], chances[usual].astype(np.float32), tuple(nodes))
 
-    def unknown(self, runs: np.ndarray) -> np.ndarray:
-        """Log10 chances of runs that the corpus lacks: every bit by its deepest known context."""
+    def search(self, runs: np.ndarray) -> np.ndarray:
+        """Log10 chances of any runs: every bit by its deepest known context."""
         total = np.zeros(len(runs))
         for bit in range(8):
             keys, ones = _beginnings(runs, bit)
@@ -193,24 +200,25 @@ class Scorer:
                 known = self.tree.runs[at] == distinct if len(self.tree.runs) else np.zeros(len(distinct), dtype=bool)
                 found = np.zeros(len(distinct))
                 found[known] = self.tree.chances[at[known]]
-                found[~known] = self.tree.unknown(distinct[~known])
+                found[~known] = self.tree.search(distinct[~known])
                 chances[missed] = found[which]
             scores += np.add.reduceat(chances, begins).tolist()
         return scores
 
 
-def train_context_tree(texts: DataFrame, depth: int = 5, max_runs: int = 2_000_000, text_col: str = "text") -> ContextTree:
+def train_context_tree(texts: DataFrame, depth: int = 4, max_runs: int = 1_000_000, least: int = 4, text_col: str = "text") -> ContextTree:
     """Build the model for all of ``texts``, up to ``depth`` bytes of context.
 
     If the corpus has more than ``max_runs`` distinct runs, contexts lose
-    their oldest byte until they fit; counts always cover every text.
+    their oldest byte until they fit; counts always cover every text.  Contexts
+    seen fewer than ``least`` times are predicted by the shorter one.
     """
     counts = stored(count_runs(texts, depth, text_col), "byte_runs")
     while depth > 1 and counts.count() > max_runs:
         depth -= 1
         counts = stored(counts.groupBy(F.col("run").bitwiseAND(F.lit(int(_context(depth)))).alias("run")).agg(F.sum("n").alias("n")), "byte_runs")
     table = counts.toArrow()
-    return ContextTree.build(table["run"].to_numpy().view(np.uint64), table["n"].to_numpy(), depth)
+    return ContextTree.build(table["run"].to_numpy().view(np.uint64), table["n"].to_numpy(), depth, least)
 
 
 def tree_score(spark: SparkSession, text: Column, tree: ContextTree) -> Column:

@@ -73,14 +73,14 @@ def test_tree_follows_the_definition():
             ones = [plain_chance(plain, context, bits[:k]) for k in range(8)]
             expected = sum(math.log10(p if b == "1" else 1 - p) for p, b in zip(ones, bits, strict=True))
             run = np.asarray([int.from_bytes(context + bytes([byte]), "big")], dtype=np.uint64)
-            assert tree.unknown(run)[0] == pytest.approx(expected, abs=1e-5)
+            assert tree.search(run)[0] == pytest.approx(expected, abs=1e-5)
 
 
 def test_chances_after_a_context_sum_to_one():
     runs, counts = np.unique(byte_runs([prose(1, 500).encode()], 3)[0], return_counts=True)
     tree = ContextTree.build(runs, counts, 3)
     after = np.asarray([int.from_bytes(b"ban" + bytes([b]), "big") for b in range(256)], dtype=np.uint64)
-    assert (10 ** tree.unknown(after)).sum() == pytest.approx(1, abs=1e-5)
+    assert (10 ** tree.search(after)).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_model_predicts_held_out_text_and_fits_its_limit(spark):
