@@ -12,16 +12,12 @@ from pyspark.sql import functions as F
 
 from facetflow.functions.text import col_of, nullif_empty, utrim
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Patterns end in \z: in Spark's expressions $ also matches before a final line break.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Wall-clock text: date with one- or two-digit month and day, space or 'T',
 # one- or two-digit hour, then minutes, seconds and an optional fraction.
-LOCAL_TIME_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-
-
-def lenient_long(text: Column) -> Column:
-    """Integer text to bigint, else NULL (no trimming, no fractions)."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+LOCAL_TIME_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def strict_long(text: Column, what: str) -> Column:
@@ -84,7 +80,7 @@ def storefront(url: Column | str) -> Column:
 
 # Event ids are 12-byte object ids written as 24 hex digits; their first four
 # bytes are the insert time in whole seconds since the epoch.
-OBJECT_ID_TEXT = r"^[0-9a-fA-F]{24}$"
+OBJECT_ID_TEXT = r"^[0-9a-fA-F]{24}\z"
 
 
 def id_arrival_seconds(text: Column | str) -> Column:

@@ -9,12 +9,15 @@ session's warehouse folder and return the stored rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from facetflow.plans import (
+    behaviour,
     diagnostics,
     dimensions,
     estimates,
@@ -27,7 +30,8 @@ from facetflow.plans import (
     staging,
     warehouse,
 )
-from facetflow.plans.inputs import Inputs
+from facetflow.plans.facts import with_load_date
+from facetflow.plans.inputs import DEFAULT_RUN_TS, Inputs
 from facetflow.session import stream_root, warehouse_root
 from facetflow.streaming import jobs as streams
 from facetflow.sources import readers, sinks
@@ -47,52 +51,68 @@ def _warehouse(spark: SparkSession, source_dir: str) -> str:
     return f"{warehouse_root(spark)}/{source_tag(source_dir)}"
 
 
-def publish(spark: SparkSession, source_dir: str, name: str, df: DataFrame, partition_by=None) -> DataFrame:
-    """Store ``df`` as the new version of table ``name`` and return the stored rows."""
+def publish(spark: SparkSession, source_dir: str, name: str, df: DataFrame, partition_by=None, order_by=()) -> DataFrame:
+    """Store ``df`` as the new version of table ``name`` and return the stored rows.
+
+    Reading several files back keeps no order, so ``order_by`` sorts them again.
+    """
     columns = df.columns
     path = sinks.publish_table(df, _warehouse(spark, source_dir), name, partition_by=partition_by)
-    return sinks.read_version(spark, path, columns)
+    stored = sinks.read_version(spark, path, columns)
+    return stored.orderBy(*order_by) if order_by else stored
+
 
+def _keep_findings(spark: SparkSession, source_dir: str, name: str, staged: readers.Staged) -> None:
+    """Store what an ingestion found, and the rows it held back with the reason.
 
-def _report_findings(staged: readers.Staged) -> None:
-    for row in staged.findings.collect():
-        log.info("finding %s.%s = %s", row["table_name"], row["check_name"], row["failures"])
+    They become the tables ``<name>_findings`` and ``<name>_quarantine``.
+    """
+    findings = publish(spark, source_dir, f"{name}_findings", staged.findings)
+    if staged.quarantine is not None:
+        publish(spark, source_dir, f"{name}_quarantine", staged.quarantine)
+    for row in findings.where("failures > 0").collect():
+        log.warning("%s: %s = %s", row["table_name"], row["check_name"], row["failures"])
 
 
 # ------------------------------------------------------------------ sources
 
 
 def ingest_tracking_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw events under their declared schema; rows without id or time are held back."""
+    """Raw events under their declared schema; rows without id or time are stored apart, with the reason."""
     staged = readers.ingest_tracking_events(spark, readers.source_path(source_dir, "tracking_events"))
-    _report_findings(staged)
+    _keep_findings(spark, source_dir, "tracking_events", staged)
     return sinks.publish_view(staged.data, "stg_events")
 
 
 def ingest_product_crawl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Crawled product pages that carry a product id."""
     staged = readers.ingest_product_crawl(spark, readers.source_path(source_dir, "product_crawl"))
-    _report_findings(staged)
+    _keep_findings(spark, source_dir, "product_crawl", staged)
     return sinks.publish_view(staged.data, "stg_crawl")
 
 
 def ingest_ip_geo(spark: SparkSession, source_dir: str) -> DataFrame:
     """IP geography under its declared schema, with key and field findings."""
     staged = readers.ingest_ip_geo(spark, readers.source_path(source_dir, "ip_geo"))
-    _report_findings(staged)
+    _keep_findings(spark, source_dir, "ip_geo", staged)
     return sinks.publish_view(staged.data, "stg_ip_geo")
 
 
 def load_currency_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed rate sheet, stored as the table sales conversion reads."""
     staged = readers.ingest_currency_rates(spark, readers.source_path(source_dir, "currency_rates"))
-    _report_findings(staged)
+    _keep_findings(spark, source_dir, "currency_rates", staged)
     return publish(spark, source_dir, "currency_rates", staged.data)
 
 
 # ------------------------------------------------------------------ staging
 
 
+def currency_rate_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which USD rate each currency had on which days, from dated quotes."""
+    return Inputs(spark, source_dir).rate_history
+
+
 def rate_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (symbol, USD rate) pairs that sales conversion joins on."""
     return Inputs(spark, source_dir).rate_lookup
@@ -133,9 +153,9 @@ def stg_option(spark: SparkSession, source_dir: str) -> DataFrame:
     return Inputs(spark, source_dir).options
 
 
-def stg_sales_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales lines at order-product grain in USD, keyed, defaulted and stamped."""
-    return Inputs(spark, source_dir).sales
+def stg_sales_order(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Sales lines at order-product grain in USD, keyed, defaulted and stamped with ``run_ts``."""
+    return Inputs(spark, source_dir, run_ts=run_ts).sales
 
 
 # ------------------------------------------------------------------ star schema
@@ -181,32 +201,39 @@ def dim_option(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(spark, source_dir, "dim_option", Inputs(spark, source_dir).dim_option)
 
 
-def fact_sales_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First full load of the fact, stored partitioned by load date."""
-    fact = Inputs(spark, source_dir).fact
+def fact_sales_order(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """First full load of the fact at ``run_ts``, stored partitioned by load date."""
+    fact = Inputs(spark, source_dir, run_ts=run_ts).fact
     return publish(spark, source_dir, "fact_sales_order", fact, partition_by=["update_date"])
 
 
+def sales_at_daily_rates(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The sales fact with every sale in USD at the rate of its own day, stored."""
+    fact = with_load_date(Inputs(spark, source_dir, run_ts=run_ts).sales_at_daily_rates)
+    return publish(spark, source_dir, "sales_at_daily_rates", fact, partition_by=["update_date"])
+
+
 # ------------------------------------------------------------------ marts
 
 
 def mart_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily USD revenue and lines of external users, stored."""
     w = Inputs(spark, source_dir)
-    return publish(spark, source_dir, "mart_daily_revenue", marts.mart_daily_revenue(w.fact, w.dim_date, w.dim_user))
+    return publish(spark, source_dir, "mart_daily_revenue", marts.mart_daily_revenue(w.fact, w.dim_date, w.dim_user), order_by=["date"])
 
 
 def mart_geographic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and lines per known country and product, external users, stored."""
     w = Inputs(spark, source_dir)
-    return publish(spark, source_dir, "mart_geographic", marts.mart_geographic(w.fact, w.dim_location, w.dim_user))
+    return publish(spark, source_dir, "mart_geographic", marts.mart_geographic(w.fact, w.dim_location, w.dim_user), order_by=[F.desc("revenue_per_country")])
 
 
 def mart_popular_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most-ordered product(s) per known country, stored."""
     w = Inputs(spark, source_dir)
     df = marts.mart_popular_product(w.fact, w.dim_location, w.dim_user, w.dim_products)
-    return publish(spark, source_dir, "mart_popular_product", df)
+    order = [F.desc("order_distribution_per_country"), "country_name", "product_key"]
+    return publish(spark, source_dir, "mart_popular_product", df, order_by=order)
 
 
 def mart_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -404,14 +431,30 @@ def approx_daily_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The declared data tests as one job: one failure count per check."""
     w = Inputs(spark, source_dir)
+    warehouse.share_stages(w)
     staged_events = readers.ingest_tracking_events(spark, readers.source_path(source_dir, "tracking_events")).data
     staged_crawl = readers.ingest_product_crawl(spark, readers.source_path(source_dir, "product_crawl")).data
     return quality.quality_report(w, staged_events, staged_crawl)
 
 
-def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build all thirteen tables into this source folder's warehouse; returns their row counts."""
-    return warehouse.build_warehouse(Inputs(spark, source_dir), f"{_warehouse(spark, source_dir)}/builds")
+def build_warehouse(
+    spark: SparkSession, source_dir: str, dest: str | None = None, run_ts: dt.datetime | None = None, full_reload: bool = False
+) -> DataFrame:
+    """Build all thirteen tables and return their row counts.
+
+    ``dest`` defaults to this source folder's warehouse and ``run_ts`` to the
+    current time.  A later build merges its sales into the stored fact, or
+    replaces the fact with ``full_reload``.
+    """
+    w = Inputs(spark, source_dir, run_ts=run_ts or dt.datetime.now(dt.timezone.utc))
+    return warehouse.build_warehouse(w, dest or f"{_warehouse(spark, source_dir)}/builds", full_reload)
+
+
+def audit_warehouse(spark: SparkSession, dest: str) -> DataFrame:
+    """The data tests on the newest complete build in ``dest``, as it is stored."""
+    if warehouse.current_build(spark, dest) is None:
+        raise ValueError(f"no complete build in {dest}")
+    return quality.stored_warehouse_report({table: warehouse.read_built_table(spark, dest, table) for table in warehouse.TABLES})
 
 
 # ------------------------------------------------------------------ streams
@@ -507,3 +550,19 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per registered external buyer: orders, lines, units, USD revenue, first and last purchase day."""
     w = Inputs(spark, source_dir)
     return reports.customer_lifetime_value(w.fact, w.dim_date, w.users)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than chance."""
+    return behaviour.products_bought_together(Inputs(spark, source_dir).lines)
+
+
+def recommendation_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per recommended product: shows, clicks, and clicking devices that went on to buy it."""
+    return behaviour.recommendation_performance(Inputs(spark, source_dir).events)
+
+
+def campaign_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and USD revenue per marketing campaign that last brought the buyer's device."""
+    w = Inputs(spark, source_dir)
+    return behaviour.campaign_attribution(w.events, reports.order_summary(w.fact, w.dim_date, w.dim_location))

@@ -24,8 +24,8 @@ def explode_cart(events: DataFrame, *keep: str) -> DataFrame:
 
 
 def explode_cart_outer(events: DataFrame, *keep: str) -> DataFrame:
-    """One row per cart line; an empty or NULL cart gives one NULL line."""
-    return events.select(*keep, F.explode_outer("cart_products").alias("line"))
+    """One row per cart line with its ``position``; an empty or NULL cart gives one row with neither."""
+    return events.select(*keep, F.posexplode_outer("cart_products").alias("position", "line"))
 
 
 def explode_cart_options(events: DataFrame) -> DataFrame:

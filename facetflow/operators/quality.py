@@ -39,16 +39,16 @@ def _summary(violations: DataFrame, table: str, col: str, check: str) -> DataFra
     )
 
 
-def count_unique(df: DataFrame, table: str, col: str) -> DataFrame:
-    return _summary(check_unique(df.select(col), col), table, col, "unique")
-
-
 def count_not_null(df: DataFrame, table: str, col: str) -> DataFrame:
     return _summary(check_not_null(df.select(col), col), table, col, "not_null")
 
 
 def count_relationship(child: DataFrame, table: str, col: str, parent: DataFrame, field: str) -> DataFrame:
-    return _summary(check_relationship(child.select(col), col, parent, field), table, col, "relationship")
+    """Rows are counted per value first, so a value that many rows share is looked up once."""
+    values = child.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    return check_relationship(values, col, parent, field).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures")).select(
+        F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.lit("relationship").alias("check_name"), "failures"
+    )
 
 
 def count_unique_and_not_null(df: DataFrame, table: str, col: str) -> DataFrame:

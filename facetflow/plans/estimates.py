@@ -26,8 +26,18 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _geographic_rows(fact: DataFrame, locations: DataFrame, users: DataFrame, marker: str) -> DataFrame:
+    """External users' sales lines with their known country.
+
+    Guests own a large share of all lines under one key.  Whether they count
+    is a single fact about that user, so their lines skip the user join.
+    """
     rows = fact.select("location_key", "user_key", "order_key", "product_amount", "product_price_usd")
-    return known_country(with_country(external_only(with_email(rows, users), F.col("email"), marker), locations))
+    guest = users.where(F.col("user_key") == UNKNOWN_KEY)
+    guests_count = not external_only(guest, F.col("user_unique_email_address"), marker).isEmpty()
+    kept = external_only(with_email(rows.where(F.col("user_key") != UNKNOWN_KEY), users), F.col("email"), marker).drop("email")
+    if guests_count:
+        kept = kept.unionByName(rows.where(F.col("user_key") == UNKNOWN_KEY))
+    return known_country(with_country(kept, locations))
 
 
 def approx_distinct_buyers_by_country(

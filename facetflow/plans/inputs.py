@@ -12,9 +12,10 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from facetflow.operators.joins import broadcast_if_small
-from facetflow.plans import dimensions, facts, staging
+from facetflow.plans import dimensions, facts, rates, staging
 from facetflow.session import ensure_utc
 from facetflow.sources import readers
 
@@ -65,7 +66,15 @@ class Inputs:
     def rates(self) -> DataFrame:
         return self._source("currency_rates", readers.read_currency_rates)
 
+    @cached_property
+    def rate_quotes(self) -> DataFrame:
+        return self._source("currency_rate_quotes", readers.read_currency_rate_quotes)
+
     # staging
+    @cached_property
+    def rate_history(self) -> DataFrame:
+        return rates.currency_rate_history(self.rate_quotes)
+
     @cached_property
     def locations(self) -> DataFrame:
         return staging.stg_location(self.ip_geo)
@@ -116,6 +125,14 @@ class Inputs:
             self.lines, self.locations, self.rate_lookup_bcast, self.stones, self.alloys, self.run_ts
         )
 
+    @cached_property
+    def sales_at_daily_rates(self) -> DataFrame:
+        """Sales lines converted at the rate of their own day."""
+        last_day = self.lines.agg(F.max("date_key")).first()[0]  # one number
+        day = "1970-01-01" if last_day is None else dt.datetime.strptime(str(last_day), "%Y%m%d").date().isoformat()
+        daily = rates.daily_rates(self.rate_history, day)
+        return staging.stg_sales_order(self.lines, self.locations, daily, self.stones, self.alloys, self.run_ts)
+
     # star schema
     @cached_property
     def fact(self) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetflow.functions.measures import line_total, money_total
+from facetflow.functions.measures import line_total, money_merged, money_total, money_value
 from facetflow.operators.relational import top_with_ties
 from facetflow.plans.staging import UNKNOWN_KEY, UNKNOWN_TEXT
 
@@ -27,7 +27,7 @@ MIN_POPULAR_COUNT = 3
 def fact_rollup(fact: DataFrame, keys: list[str]) -> DataFrame:
     """Partial totals of the fact per ``keys``.
 
-    revenue (decimal), lines, orders (lines with an order key), units.
+    revenue (a partial money total), lines, orders (lines with an order key), units.
     """
     total = line_total(F.col("product_amount"), F.col("product_price_usd"))
     return fact.groupBy(*keys).agg(
@@ -59,10 +59,6 @@ def known_country(df: DataFrame) -> DataFrame:
     return df.where(F.col("country_name").isNotNull() & (F.col("country_name") != F.lit(UNKNOWN_TEXT)))
 
 
-def to_double(c: str) -> Column:
-    return F.col(c).cast("double")
-
-
 def mart_daily_revenue(fact: DataFrame, dates: DataFrame, users: DataFrame, marker: str = INTERNAL_MARKER) -> DataFrame:
     """USD revenue and line count per day, for external users; days without sales are absent."""
     pre = fact_rollup(fact, ["date_key", "user_key"])
@@ -70,10 +66,10 @@ def mart_daily_revenue(fact: DataFrame, dates: DataFrame, users: DataFrame, mark
     return (
         kept.where(F.col("date").isNotNull())
         .groupBy("date")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("daily_order_count"))
+        .agg(money_merged(F.col("revenue")).alias("revenue"), F.sum("lines").alias("daily_order_count"))
         .select(
             "date",
-            to_double("revenue").alias("daily_revenue"),
+            money_value(F.col("revenue")).alias("daily_revenue"),
             F.lit("USD").alias("currency"),
             F.col("daily_order_count").cast("bigint").alias("daily_order_count"),
         )
@@ -86,14 +82,14 @@ def geographic_groups(
 ) -> DataFrame:
     """External users' totals per (country_name, product_key), unknown countries dropped.
 
-    Columns: country_name, product_key, revenue (decimal), lines, orders.
+    Columns: country_name, product_key, revenue (a partial money total), lines, orders.
     """
     pre = fact_rollup(fact, ["location_key", "user_key", "product_key"])
     kept = external_only(with_email(pre, users), F.col("email"), marker)
     return known_country(
         with_country(kept, locations)
         .groupBy("country_name", "product_key")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"), F.sum("orders").alias("orders"))
+        .agg(money_merged(F.col("revenue")).alias("revenue"), F.sum("lines").alias("lines"), F.sum("orders").alias("orders"))
     )
 
 
@@ -103,7 +99,7 @@ def mart_geographic(fact: DataFrame, locations: DataFrame, users: DataFrame, mar
     return groups.select(
         "country_name",
         "product_key",
-        to_double("revenue").alias("revenue_per_country"),
+        money_value(F.col("revenue")).alias("revenue_per_country"),
         F.col("orders").cast("bigint").alias("order_distribution_per_country"),
         F.col("lines").cast("bigint").alias("user_distribution_per_country"),
     ).orderBy(F.desc("revenue_per_country"))
@@ -144,5 +140,5 @@ def mart_product_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
     pre = fact_rollup(fact, ["product_key"])
     named = pre.join(products.select("product_key", "product_name"), "product_key", "left")
     return named.groupBy("product_key", "product_name").agg(
-        F.sum("revenue").cast("double").alias("revenue_by_product")
+        money_value(money_merged(F.col("revenue"))).alias("revenue_by_product")
     )

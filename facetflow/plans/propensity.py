@@ -1,7 +1,8 @@
 """Checkout propensity: how likely a visitor is to complete a checkout.
 
 A visitor is a device.  Its features are counts of its browsing events by
-type (every event except a completed checkout), the distinct products it
+type up to its first completed checkout, so that nothing that follows from the
+outcome predicts it, the distinct products it
 viewed and the days it was active; its label is whether it completed a
 checkout.  A logistic regression (Spark ML, trained distributedly) turns the
 features into a probability.  Counts enter as log(1 + n), so heavy visitors
@@ -33,7 +34,9 @@ def visitor_features(events: DataFrame) -> DataFrame:
     """One row per device: browsing counts, distinct products and days, and the label."""
     kind = F.lower(utrim("collection"))
     completed = F.coalesce(kind == F.lit(COMPLETED), F.lit(False))
-    browsing = ~completed
+    first = events.where(completed & F.col("device_id").isNotNull()).groupBy("device_id").agg(F.min("time_stamp").alias("completed_at"))
+    events = events.join(first, "device_id", "left")
+    browsing = ~completed & (F.col("completed_at").isNull() | (F.col("time_stamp") < F.col("completed_at")))
     aggs = [F.count_if(browsing & (kind == F.lit(t))).alias(f"n_{t}") for t in BROWSING_TYPES]
     aggs += [
         F.count_if(browsing).alias("browsing_events"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -53,3 +54,30 @@ def quality_report(w: Inputs, staged_events: DataFrame, staged_crawl: DataFrame)
     checks.append(q.count_relationship(w.crawl, "product_crawl", "product_id", cart_ids, "product_id"))
     checks.append(q.count_relationship(w.fact, "fact_sales_order", "currency_symbol", w.rate_lookup, "currency_symbol"))
     return reduce(DataFrame.unionByName, checks)
+
+
+# (dimension, its key), and the columns that refer to it.
+WAREHOUSE_LINKS = {
+    ("dim_date", "date_key"): ["fact_sales_order"],
+    ("dim_store", "store_key"): ["fact_sales_order"],
+    ("dim_user", "user_key"): ["fact_sales_order"],
+    ("dim_location", "location_key"): ["fact_sales_order"],
+    ("dim_products", "product_key"): ["fact_sales_order"],
+    ("dim_stone", "stone_key"): ["dim_option"],
+    ("dim_alloy", "alloy_key"): ["dim_option"],
+    ("dim_option", "option_key"): ["fact_sales_order"],
+}
+
+
+def stored_warehouse_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Key checks on the published tables, and links from the fact and options to their dimensions.
+
+    Same columns as ``quality_report``; keys are compared as text, because a
+    store's key is text in its dimension.
+    """
+    keys = [*WAREHOUSE_LINKS, ("fact_sales_order", "sales_order_key")]
+    checks = [q.count_unique_and_not_null(tables[table].select(key), table, key) for table, key in keys]
+    for (parent, key), children in WAREHOUSE_LINKS.items():
+        text = tables[parent].select(F.col(key).cast("string"))
+        checks += [q.count_relationship(tables[child].select(F.col(key).cast("string")), child, key, text, key) for child in children]
+    return reduce(DataFrame.unionByName, checks)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from facetflow.functions import parse
-from facetflow.functions.measures import line_total, money_total
+from facetflow.functions.measures import line_total, money_merged, money_sum, money_value
 from facetflow.functions.text import utrim
 from facetflow.operators.nested import explode_cart
 from facetflow.operators.relational import rank_in_group
@@ -22,7 +22,6 @@ from facetflow.plans.marts import (
     fact_rollup,
     geographic_groups,
     known_country,
-    to_double,
     with_country,
     with_date,
     with_email,
@@ -59,7 +58,7 @@ def order_summary(fact: DataFrame, dates: DataFrame, locations: DataFrame) -> Da
         F.coalesce(F.min("known_country"), F.lit(UNKNOWN_TEXT)).alias("country_name"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("product_amount").alias("units"),
-        money_total(total).cast("double").alias("revenue"),
+        money_sum(total).alias("revenue"),
         F.countDistinct("currency_symbol").alias("currencies"),
     )
 
@@ -72,14 +71,14 @@ def order_value_by_country(
     kept = known_country(with_country(external_only(with_email(pre, users), F.col("email"), marker), locations))
     agg = kept.groupBy("country_name").agg(
         F.countDistinct(F.when(F.col("order_key") != UNKNOWN_KEY, F.col("order_key"))).alias("orders"),
-        F.sum("revenue").alias("revenue"),
+        money_merged(F.col("revenue")).alias("revenue"),
         F.sum("lines").cast("bigint").alias("lines"),
     )
     return agg.select(
         "country_name",
         "orders",
-        to_double("revenue").alias("revenue"),
-        F.when(F.col("orders") > 0, (F.col("revenue") / F.col("orders")).cast("double")).alias("avg_order_value"),
+        money_value(F.col("revenue")).alias("revenue"),
+        F.when(F.col("orders") > 0, money_value(F.col("revenue")) / F.col("orders")).alias("avg_order_value"),
         "lines",
     )
 
@@ -93,11 +92,11 @@ def top_products_per_country(
     rows before the window's shuffle.
     """
     groups = geographic_groups(fact.where(F.col("product_key") != UNKNOWN_KEY), locations, users, marker)
-    ranked = rank_in_group(groups, "country_name", F.col("revenue"), "revenue_rank")
+    ranked = rank_in_group(groups, "country_name", money_value(F.col("revenue")), "revenue_rank")
     return ranked.where(F.col("revenue_rank") <= top).select(
         "country_name",
         "product_key",
-        to_double("revenue").alias("revenue_per_country"),
+        money_value(F.col("revenue")).alias("revenue_per_country"),
         F.col("lines").cast("bigint").alias("line_count"),
         F.col("revenue_rank").cast("int").alias("revenue_rank"),
     )
@@ -108,7 +107,7 @@ def weekday_revenue(fact: DataFrame, dates: DataFrame, users: DataFrame, marker:
     kept = _kept_daily(fact, dates, users, [], marker, "day_name", "is_weekend")
     return kept.groupBy("day_name").agg(
         F.bool_or("is_weekend").alias("is_weekend"),
-        F.sum("revenue").cast("double").alias("revenue"),
+        money_value(money_merged(F.col("revenue"))).alias("revenue"),
         F.sum("lines").cast("bigint").alias("line_count"),
         F.countDistinct("date").alias("days"),
     )
@@ -118,7 +117,7 @@ def weekly_revenue(fact: DataFrame, dates: DataFrame, users: DataFrame, marker:
     """USD revenue and lines per calendar year and ISO week, external users only."""
     kept = _kept_daily(fact, dates, users, [], marker, "year", "week_number")
     return kept.groupBy("year", "week_number").agg(
-        F.sum("revenue").cast("double").alias("revenue"),
+        money_value(money_merged(F.col("revenue"))).alias("revenue"),
         F.sum("lines").cast("bigint").alias("line_count"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -134,7 +133,7 @@ def country_daily_revenue(
         known_country(with_country(kept, locations))
         .groupBy("date", "country_name")
         .agg(
-            F.sum("revenue").cast("double").alias("revenue"),
+            money_value(money_merged(F.col("revenue"))).alias("revenue"),
             F.sum("lines").cast("bigint").alias("line_count"),
             F.sum("units").cast("bigint").alias("units"),
         )
@@ -161,7 +160,7 @@ def internal_sales_share(
         F.coalesce(F.sum(F.when(F.col("email").isNull(), F.col("lines"))), F.lit(0)).cast("bigint").alias(
             "unattributed_lines"
         ),
-        F.coalesce(F.sum(F.when(internal, F.col("revenue"))), F.lit(0)).cast("double").alias("internal_revenue"),
+        F.coalesce(money_value(money_merged(F.when(internal, F.col("revenue")))), F.lit(0.0)).alias("internal_revenue"),
     )
     # One boolean for the whole table, read once on the driver.
     flag = bool(guest.first()["guest_internal"])
@@ -189,7 +188,7 @@ def revenue_by_alloy(fact: DataFrame, options: DataFrame, alloys: DataFrame) ->
     return labelled.groupBy(
         F.coalesce("m", F.lit(UNKNOWN_TEXT)).alias("alloy_material"), F.coalesce("c", F.lit(UNKNOWN_TEXT)).alias("alloy_color")
     ).agg(
-        F.sum("revenue").cast("double").alias("revenue"),
+        money_value(money_merged(F.col("revenue"))).alias("revenue"),
         F.sum("lines").cast("bigint").alias("line_count"),
         F.sum("units").cast("bigint").alias("units"),
     )
@@ -207,7 +206,7 @@ def revenue_by_stone(fact: DataFrame, options: DataFrame, stones: DataFrame) ->
         "left",
     )
     return labelled.groupBy(F.coalesce("n", F.lit(UNKNOWN_TEXT)).alias("stone_name")).agg(
-        F.sum("revenue").cast("double").alias("revenue"),
+        money_value(money_merged(F.col("revenue"))).alias("revenue"),
         F.sum("lines").cast("bigint").alias("line_count"),
         F.sum("units").cast("bigint").alias("units"),
     )
@@ -217,7 +216,7 @@ def revenue_by_store(fact: DataFrame) -> DataFrame:
     """Revenue, lines and distinct known orders per store key of the fact."""
     total = line_total(F.col("product_amount"), F.col("product_price_usd"))
     return fact.groupBy("store_key").agg(
-        money_total(total).cast("double").alias("revenue"),
+        money_sum(total).alias("revenue"),
         F.count(F.lit(1)).alias("line_count"),
         F.countDistinct(F.when(F.col("order_key") != UNKNOWN_KEY, F.col("order_key"))).alias("order_count"),
     )
@@ -230,7 +229,7 @@ def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     return joined.groupBy(
         F.coalesce("category_name", F.lit(UNKNOWN_TEXT)).alias("category_name"),
         F.coalesce("product_type_name", F.lit(UNKNOWN_TEXT)).alias("product_type_name"),
-    ).agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").cast("bigint").alias("line_count"))
+    ).agg(money_value(money_merged(F.col("revenue"))).alias("revenue"), F.sum("lines").cast("bigint").alias("line_count"))
 
 
 FUNNEL_STEPS = [("product_view", "viewed"), ("cart_add", "added"), ("checkout", "started"), ("checkout_success", "completed")]
@@ -282,14 +281,14 @@ def buyer_cohort_retention(
     monthly = (
         kept.where(F.col("date").isNotNull())
         .groupBy("user_key", F.trunc("date", "month").alias("month"))
-        .agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
+        .agg(money_merged(F.col("revenue")).alias("revenue"), F.sum("lines").alias("lines"))
     )
     tagged = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_key")))
     activity = tagged.groupBy(
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
     ).agg(
         F.count(F.lit(1)).alias("buyers"),
-        F.sum("revenue").cast("double").alias("revenue"),
+        money_value(money_merged(F.col("revenue"))).alias("revenue"),
         F.sum("lines").cast("bigint").alias("line_count"),
     )
     cohort_size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
@@ -414,7 +413,7 @@ def customer_lifetime_value(
         F.countDistinct(F.when(F.col("order_key") != UNKNOWN_KEY, F.col("order_key"))).alias("orders"),
         F.sum("lines").cast("bigint").alias("line_count"),
         F.sum("units").cast("bigint").alias("units"),
-        F.sum("revenue").cast("double").alias("revenue"),
+        money_value(money_merged(F.col("revenue"))).alias("revenue"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.countDistinct("date").alias("active_days"),

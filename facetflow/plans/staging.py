@@ -113,7 +113,7 @@ def checkout_cart_rows(events: DataFrame) -> DataFrame:
     # projection separate because its expressions are reused and not cheap.
     prepared = rows.select(
         *raw_cols,
-        line.isNotNull().alias("has_line"),
+        F.col("position").isNotNull().alias("has_line"),
         line.getField("product_id").alias("product_key"),
         line.getField("amount").alias("product_amount"),
         line.getField("price").alias("raw_price"),
@@ -448,7 +448,7 @@ def stg_sales_order(
     """Sales lines in USD at order-product grain, keyed, defaulted and stamped.
 
     ``lines`` are checkout lines, ``locations`` stg_location, ``rates``
-    rate_lookup, ``stones`` and ``alloys`` stg_stone and stg_alloy.  Lines are
+    rate_lookup (or rates per day, with a ``date_key``), ``stones`` and ``alloys`` stg_stone and stg_alloy.  Lines are
     collapsed first and located, converted and linked afterwards: the location
     of a line depends only on its IP address, so joining after the
     aggregation gives the same rows while the joins see far fewer of them.
@@ -464,7 +464,8 @@ def stg_sales_order(
     grouped = collapse_order_lines(lines)
     ip_keys = locations.select("ip_address", "location_key").distinct()
     located = grouped.join(ip_keys, "ip_address", "left")
-    converted = located.join(rates.select("currency_symbol", "exchange_rate_to_usd"), "currency_symbol", "left")
+    by = [c for c in ("currency_symbol", "date_key") if c in rates.columns]
+    converted = located.join(rates.select(*by, "exchange_rate_to_usd"), by, "left")
     linked = (
         converted.join(_stone_lookup(stones, "stone_option"), "stone_option", "left")
         .join(_alloy_lookup(alloys, "alloy_option"), "alloy_option", "left")

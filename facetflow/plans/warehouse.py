@@ -5,18 +5,17 @@ writing a manifest of table row counts.  Readers use the newest build that
 has a manifest, so a build that fails half-way (for example on a non-integer
 user id) publishes nothing, and rerunning it after a stop yields the same
 tables.  The fact is loaded in full on the first build and merged into the
-previous build's fact on later ones.
+previous build's fact on later ones, unless a full reload is asked for.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from facetflow.plans import dimensions, loads, marts
 from facetflow.plans.facts import FACT_COLUMNS
 from facetflow.plans.inputs import Inputs
+from facetflow.plans.staging import RAW_COLUMNS
 from facetflow.session import cut_lineage
 from facetflow.sources import sinks
 
@@ -46,25 +45,32 @@ def read_built_table(spark: SparkSession, dest: str, table: str) -> DataFrame |
     return sinks.read_version(spark, f"{build}/{table}", cols)
 
 
-def build_warehouse(w: Inputs, dest: str) -> DataFrame:
+def share_stages(w: Inputs) -> None:
+    """Compute the stages that several tables need once, into the checkpoint folder.
+
+    Checkout cart rows feed the sales lines and the option pairs; the small
+    label and user stages feed several tables.
+    """
+    w.cart_rows = w.cart_rows.drop(*RAW_COLUMNS)
+    for stage in ("cart_rows", "option_values", "stones", "alloys", "options", "users"):
+        setattr(w, stage, cut_lineage(getattr(w, stage)))
+
+
+def build_warehouse(w: Inputs, dest: str, full_reload: bool = False) -> DataFrame:
     """Build dimensions, fact and marts from ``w`` into ``dest``; returns (table_name, row_count).
 
-    Order: the rate sheet is loaded and checked first; the small staging
-    stages shared by several tables (stones, alloys, options, users) are
-    checkpointed; dimensions and the fact are written, and the marts are
-    computed from the written tables rather than from their lineage.
+    The stored fact takes in the sales of ``w``, whose load time must be later
+    than that of the build before; with ``full_reload`` they replace it.
+
+    Order: the rate sheet is stored first, and sales are converted with it;
+    stages shared by several tables are computed once; dimensions and the fact
+    are written, and the marts are computed from the written tables rather
+    than from their lineage.
     """
     spark = w.spark
-    previous_fact = read_built_table(spark, dest, "fact_sales_order")
+    previous_fact = None if full_reload else read_built_table(spark, dest, "fact_sales_order")
     build = f"{dest.rstrip('/')}/{BUILD_PREFIX}{sinks.new_version_name()[len(sinks.VERSION_PREFIX):]}"
 
-    w.rate_lookup_bcast  # loads the rate sheet (FAILFAST read) before anything else runs
-    # Checkout cart rows feed the sales lines and the option pairs; the small
-    # label and user stages feed several tables.  Each is written once to
-    # the checkpoint folder instead of being recomputed from the events.
-    for stage in ("cart_rows", "option_values", "stones", "alloys", "options", "users"):
-        setattr(w, stage, cut_lineage(getattr(w, stage)))
-
     def write(name: str, df: DataFrame, partition_by=None) -> DataFrame:
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -73,6 +79,8 @@ def build_warehouse(w: Inputs, dest: str) -> DataFrame:
         cols = FACT_COLUMNS if name == "fact_sales_order" else df.columns
         return sinks.read_version(spark, f"{build}/{name}", cols)
 
+    w.rates = write("currency_rates", w.rates)
+    share_stages(w)
     stored = {
         "dim_date": write("dim_date", w.dim_date),
         "dim_store": write("dim_store", w.dim_store),
@@ -104,7 +112,3 @@ def build_warehouse(w: Inputs, dest: str) -> DataFrame:
     manifest = spark.createDataFrame(counts, "table_name string, row_count bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{build}/{MANIFEST}")
     return sinks.read_version(spark, f"{build}/{MANIFEST}")
-
-
-def build_at(spark: SparkSession, source_dir: str, dest: str, run_ts: dt.datetime) -> DataFrame:
-    return build_warehouse(Inputs(spark, source_dir, run_ts=run_ts), dest)

@@ -36,7 +36,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current is None:
-        base = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        base = configured or _fallback_root(sc.master, spark.conf.get("spark.sql.warehouse.dir"))
         sc.setCheckpointDir(base)
         return base.rstrip("/")
     if configured:
@@ -45,6 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current.rstrip("/").rsplit("/", 1)[0]
 
 
+def _fallback_root(master: str, warehouse_dir: str) -> str:
+    """Checkpoint folder of a session that names none; on a cluster it must not be on a local disk."""
+    if not master.startswith("local") and (warehouse_dir.startswith("file:") or "://" not in warehouse_dir):
+        raise RuntimeError("set spark.checkpoint.dir to storage that all executors share: the warehouse folder is on a local disk")
+    return f"{warehouse_dir.rstrip('/')}/_checkpoints"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` checkpointed to the shared checkpoint folder, computed once.
 

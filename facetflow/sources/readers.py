@@ -65,6 +65,11 @@ def read_currency_rates(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.CURRENCY_RATES)
 
 
+def read_currency_rate_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """Dated rate quotes: what a currency was worth from a moment on."""
+    return _read(spark, path, schemas.CURRENCY_RATE_QUOTES)
+
+
 def findings_frame(spark: SparkSession, table: str, counts: dict[str, Column], source: DataFrame) -> DataFrame:
     """One aggregate pass over ``source`` giving (table, check, failures) rows."""
     row = source.agg(*[c.cast("long").alias(name) for name, c in counts.items()])

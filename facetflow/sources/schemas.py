@@ -79,9 +79,18 @@ CURRENCY_RATES = T.StructType(
     + [T.StructField("exchange_rate_to_usd", T.DoubleType())]
 )
 
+# One dated quote of a country's currency.
+CURRENCY_RATE_QUOTES = T.StructType(
+    _strings("currency_code")
+    + [T.StructField("valid_from", T.TimestampType())]
+    + _strings("country_name", "country_code", "currency_symbol", "currency_name")
+    + [T.StructField("exchange_rate_to_usd", T.DoubleType())]
+)
+
 SOURCE_SCHEMAS = {
     "tracking_events": TRACKING_EVENTS,
     "product_crawl": PRODUCT_CRAWL,
     "ip_geo": IP_GEO,
     "currency_rates": CURRENCY_RATES,
+    "currency_rate_quotes": CURRENCY_RATE_QUOTES,
 }
