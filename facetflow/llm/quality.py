@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetflow.llm.tables import stored
+from facetflow.llm.tables import drawn, stored
 
 #: What each rule rejects, over the columns of ``text_measures``.
 RULES = {
@@ -61,9 +61,8 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return measured.select("id", "text", "words", "lines", *[F.expr(m).cast("long").alias(name) for name, m in MEASURES.items()])
 
 
-def order_rules(measured: DataFrame, rules: Mapping[str, str], sample_rows: int) -> list[str]:
-    """The rules' conditions by rejected rows per second on ``sample_rows`` rows, highest first."""
-    sample = stored(measured.limit(sample_rows), "quality_sample")
+def order_rules(sample: DataFrame, rules: Mapping[str, str]) -> list[str]:
+    """The rules' conditions by rejected rows per second on ``sample``, highest first."""
     rejections = {}
     sample.agg(F.count("text")).collect()  # so that the first rule isn't timed with the first read
     for condition in rules.values():
@@ -79,13 +78,15 @@ def judge_quality(
     """Measure every document and say whether it is kept.
 
     ``always`` is a condition that rejects before any rule, reported as
-    base_failed.  Returns the id column, the counts of ``text_measures``,
+    base_failed.  The rules are ordered on about ``sample_rows`` documents.
+    Returns the id column, the counts of ``text_measures``,
     base_failed and kept.  A condition that is null rejects nothing; repeated
     rows are judged alike; other columns are ignored.
     """
     measured = text_measures(docs, id_col, text_col)
     verdict = F.when(F.col("base_failed"), False)
-    for condition in order_rules(measured, rules, sample_rows):
+    sample = text_measures(drawn(docs.select(id_col, text_col), sample_rows), id_col, text_col)
+    for condition in order_rules(stored(sample, "quality_sample"), rules):
         verdict = verdict.when(F.expr(condition), False)
     judged = measured.withColumn("base_failed", F.coalesce(F.expr(always), F.lit(False))).withColumn("kept", verdict.otherwise(True))
     return judged.select(F.col("id").alias(id_col), *MEASURES, "base_failed", "kept")

@@ -25,6 +25,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drawn(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` at random, all if it has fewer, in one partition.
+
+    A plain limit would first gather that many rows of every input partition.
+    """
+    share = min(1.0, rows / max(1, df.count()))
+    return (df if share == 1 else df.sample(share, seed=1)).repartition(1)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A document's fold: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

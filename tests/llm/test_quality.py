@@ -36,7 +36,7 @@ def test_verdicts_do_not_depend_on_the_order(spark):
 def test_rules_that_reject_most_per_second_come_first(spark):
     measured = quality.text_measures(documents(spark, [prose(k, 60) for k in range(20)]))
     rules = {"none": "n_words < 0", "all": "n_words > 0"}
-    assert quality.order_rules(measured, rules, 100) == ["n_words > 0", "n_words < 0"]
+    assert quality.order_rules(measured, rules) == ["n_words > 0", "n_words < 0"]
 
 
 def test_runs_without_python(spark):
