@@ -6,10 +6,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from facetflow.plans.staging import SALES_COLUMNS, utc_instant
 
 FACT_COLUMNS = ["update_date"] + SALES_COLUMNS
+_TYPES = {
+    "update_date": T.DateType(), "local_time": T.TimestampNTZType(), "created_at_utc": T.TimestampType(),
+    "ip_address": T.StringType(), "currency_symbol": T.StringType(),
+    **dict.fromkeys(("product_unit_price", "exchange_rate_to_usd", "product_price_usd"), T.DoubleType()),
+}
+FACT_SCHEMA = T.StructType([T.StructField(c, _TYPES.get(c, T.LongType())) for c in FACT_COLUMNS])
 
 
 def with_load_date(sales: DataFrame) -> DataFrame:

@@ -7,17 +7,24 @@ newest version that has the marker, so a failed or interrupted write is never
 visible and the previous version stays current.  Earlier versions are left in
 place for readers still using them; removing them is a retention decision for
 the operator, not for the job.
+
+A version may also take over partition folders of earlier versions, which it
+lists in its ``_reused`` folder; then only changed partitions are written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v="
 SUCCESS = "_SUCCESS"
+REUSED = "_reused"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,6 +72,43 @@ def publish_table(
     return path
 
 
+def partition_folders(spark: SparkSession, version: str) -> list[str]:
+    """Innermost partition folders that a version consists of, reused ones included."""
+    found, open_folders = [], [version]
+    while open_folders:
+        folder = open_folders.pop()
+        inner = [f"{folder}/{name}" for name in list_children(spark, folder) if "=" in name]
+        open_folders += inner
+        if not inner and folder != version:
+            found.append(folder)
+    if path_exists(spark, f"{version}/{REUSED}"):
+        found += [r["folder"] for r in spark.read.parquet(f"{version}/{REUSED}").collect()]
+    return found
+
+
+def publish_partitions(df: DataFrame, root: str, name: str, partition_by: list[str], reused: list[str]) -> str:
+    """Write ``df`` as a new version that also holds the ``reused`` partition folders.
+
+    The version becomes current when its own rows are committed, which is last.
+    """
+    path = f"{table_dir(root, name)}/{new_version_name()}"
+    if reused:
+        df.sparkSession.createDataFrame([(f,) for f in reused], "folder string").coalesce(1).write.parquet(f"{path}/{REUSED}")
+    # Brings a partition's rows together, and splits what is too large for one task.
+    df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    return path
+
+
+def read_partitions(spark: SparkSession, version: str, schema: StructType) -> DataFrame:
+    """All rows of a version written by ``publish_partitions``."""
+    by_version: dict[str, list[str]] = {}
+    for folder in partition_folders(spark, version):
+        base = re.match(rf".*/{VERSION_PREFIX}[^/]+", folder)[0]
+        by_version.setdefault(base, []).append(folder)
+    parts = [spark.read.schema(schema).option("basePath", base).parquet(*folders) for base, folders in sorted(by_version.items())]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema)) if len(parts) != 1 else parts[0].select(*schema.names)
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest complete version of a table, or None."""
     base = table_dir(root, name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from facetflow.operators import incremental
@@ -12,7 +13,8 @@ from facetflow.plans.facts import with_load_date
 from facetflow.plans.inputs import Inputs
 from facetflow.session import scratch_path
 from facetflow.sources import sinks
-from tests.golden import golden_crawl, golden_events, golden_geo, golden_rates
+from tests.golden import event, golden_crawl, golden_events, golden_geo, golden_rates, line, t
+from tests.test_golden import build
 
 UTC = dt.timezone.utc
 T1, T2, T3 = (dt.datetime(2021, 1, d, tzinfo=UTC) for d in (1, 2, 3))
@@ -94,3 +96,29 @@ def test_failed_write_is_invisible(spark):
     except Exception:
         pass
     assert [r["x"] for r in sinks.read_current(spark, root, "t").collect()] == [1]
+
+
+def test_replacing_days_writes_only_those_days(spark, tmp_path):
+    root = str(tmp_path)
+    w = lambda events, day: build(spark, events=events, run_ts=dt.datetime(2021, 2, day, tzinfo=dt.timezone.utc))
+    first = loads.replace_fact_days(spark, root, w(golden_events(spark), 1), golden_events(spark))
+    before = sinks.partition_folders(spark, sinks.current_version(spark, root, loads.FACT_TABLE))
+    late = event("e8", t(3, 20), "192.0.2.1", "4", "d@example.com", ".de", "106", [line(20, 2, "80", "€")])
+    all_events = golden_events(spark, extra=[late])
+    batch = all_events.where("_id = 'e8'")
+    replaced = loads.replace_fact_days(spark, root, w(all_events, 2), batch)
+    version = sinks.current_version(spark, root, loads.FACT_TABLE)
+    written = [f for f in sinks.partition_folders(spark, version) if f.startswith(version)]
+    assert [f.rsplit("/", 2)[1:] for f in written] == [["update_date=2021-02-02", "date_key=20210103"]]
+    assert {f for f in before if not f.endswith("20210103")} < set(sinks.partition_folders(spark, version))
+    assert replaced.count() == first.count() + 1 and replaced.schema == first.schema
+    assert {(r["date_key"], r["update_date"].day) for r in replaced.collect()} == {(-1, 1), (20210101, 1), (20210103, 2)}
+
+    broken = w(all_events, 3)
+    broken.locations = broken.locations.withColumn("location_key", F.raise_error(F.lit("lost")).cast("bigint"))
+    with pytest.raises(Exception, match="lost"):
+        loads.replace_fact_days(spark, root, broken, batch)
+    assert sinks.current_version(spark, root, loads.FACT_TABLE) == version
+    assert sorted(map(tuple, loads.read_fact(spark, root).collect())) == sorted(map(tuple, replaced.collect()))
+    loads.replace_fact_days(spark, root, w(all_events, 4), all_events.where("_id = 'e7'"))  # no checkout
+    assert sinks.current_version(spark, root, loads.FACT_TABLE) == version
