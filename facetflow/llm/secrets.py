@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from facetflow.llm.tables import drawn
+
 #: Formats in reporting order: the pattern and the characters that its last group, or all of it, must have.
 FORMATS = {
     "assign": (re.compile(r"""(?a:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 8),
@@ -128,10 +130,10 @@ def find_secrets(
     """The id column and the secrets' spans of every row of ``docs``.
 
     ``samples`` (string, is_random) trains the models; without it they learn
-    from the strings in ``sample_rows`` of the documents.  A string of
+    from the strings in about ``sample_rows`` documents.  A string of
     ``min_characters`` or more with letters and digits is reported if its
     log-likelihood ratio reaches ``min_ratio``.  Null texts have no spans;
     repeated rows get equal results; other columns are ignored.
     """
-    model = train_randomness(labelled_strings(docs.limit(sample_rows), text_col) if samples is None else samples)
+    model = train_randomness(labelled_strings(drawn(docs.select(text_col), sample_rows), text_col) if samples is None else samples)
     return docs.select(F.col(f"`{id_col}`"), secret_spans(F.col(f"`{text_col}`").cast("string"), model, min_ratio, min_characters).alias("spans"))
