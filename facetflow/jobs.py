@@ -26,6 +26,7 @@ from facetflow.plans import (
     marts,
     propensity,
     quality,
+    recommendations,
     reports,
     staging,
     warehouse,
@@ -566,3 +567,8 @@ def campaign_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and USD revenue per marketing campaign that last brought the buyer's device."""
     w = Inputs(spark, source_dir)
     return behaviour.campaign_attribution(w.events, reports.order_summary(w.fact, w.dim_date, w.dim_location))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products each registered user is most likely to buy next, best first."""
+    return recommendations.product_recommendations(Inputs(spark, source_dir).events)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from facetflow.plans import behaviour, rates
+from facetflow.plans import behaviour, rates, recommendations
 from facetflow.plans.inputs import Inputs
 from facetflow.sources import schemas
 from tests.golden import EVENT_FIELDS, UTC, event, golden_crawl, golden_geo, line, t
@@ -71,3 +71,19 @@ def test_rate_history_and_sales_at_daily_rates(spark):
     w.rate_quotes = quotes
     values = sorted((r["order_key"], r["product_price_usd"]) for r in w.sales_at_daily_rates.collect())
     assert values == [(-1, 0.0), (1, 0.0), (3, 20.0), (6, 30.0), (6, 40.0)]
+
+
+def test_recommendations_follow_taste(spark):
+    def view(user, product):
+        row = event(f"{user}-{product}", t(1, 1), "192.0.2.1", str(user), "", ".de", None, None, collection="product_view", product=str(product))
+        return row
+
+    # Users 1-10 like products 1-6, users 11-20 like 7-12; each has missed one of them.
+    rows = [view(u, p) for u in range(1, 21) for p in range(1, 13) if (p <= 6) == (u <= 10) and p != (u - 1) % 6 + (1 if u <= 10 else 7)]
+    bought = with_fields(sale("b", t(1, 2), "1", [2]), user_id_db="1")
+    found = recommendations.product_recommendations(events_of(spark, *rows, bought), top=6).collect()
+    for user in range(1, 21):
+        own = [r["product_key"] for r in sorted(found, key=lambda r: r["position"]) if r["user_key"] == user]
+        assert all((p <= 6) == (user <= 10) for p in own[:5])
+    assert 2 not in {r["product_key"] for r in found if r["user_key"] == 1}
+    assert recommendations.product_recommendations(events_of(spark, bought).where("false")).count() == 0
