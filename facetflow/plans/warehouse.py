@@ -45,6 +45,22 @@ def read_built_table(spark: SparkSession, dest: str, table: str) -> DataFrame |
     return sinks.read_version(spark, f"{build}/{table}", cols)
 
 
+def stored_inputs(spark: SparkSession, dest: str) -> Inputs:
+    """The fact and dimensions of the newest build in ``dest``, for reports and marts.
+
+    Reports on them read the stored tables; asking for a raw source fails.
+    """
+    if current_build(spark, dest) is None:
+        raise ValueError(f"no complete build in {dest}")
+    w = Inputs(spark)
+    for table in TABLES:
+        if table.startswith("dim_"):
+            setattr(w, table, read_built_table(spark, dest, table))
+    w.fact = read_built_table(spark, dest, "fact_sales_order")
+    w.users = w.dim_user
+    return w
+
+
 def share_stages(w: Inputs) -> None:
     """Compute the stages that several tables need once, into the checkpoint folder.
 

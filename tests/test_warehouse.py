@@ -42,6 +42,19 @@ def test_second_build_takes_in_new_sales(spark, source_dir, tmp_path):
     assert {k for k, n in audit.items() if n} == {("fact_sales_order", "sales_order_key", "unique"), ("fact_sales_order", "store_key", "relationship")}
 
 
+def test_reports_read_a_stored_build(spark, tmp_path):
+    dest = str(tmp_path)
+    raw = build(spark)
+    expected = sorted(map(tuple, reports.order_summary(raw.fact, raw.dim_date, raw.dim_location).collect()))
+    warehouse.build_warehouse(build(spark), dest)
+    w = warehouse.stored_inputs(spark, dest)
+    assert sorted(map(tuple, reports.order_summary(w.fact, w.dim_date, w.dim_location).collect())) == expected
+    with pytest.raises(ValueError, match="tracking_events"):
+        w.events
+    with pytest.raises(ValueError, match="no complete build"):
+        warehouse.stored_inputs(spark, f"{dest}/none")
+
+
 def test_full_reload_replaces_the_fact(spark, tmp_path):
     dest = str(tmp_path)
     w = lambda events, day: build(spark, events=events, run_ts=dt.datetime(2021, 2, day, tzinfo=UTC))
