@@ -2,10 +2,10 @@
 
 A line ends at a line break, and also at a sentence end or before a
 capitalized word, so that a passage pasted into the middle of a paragraph
-still consists of whole lines.  Documents that share a block long enough to be
-deleted also share the hash of a run of lines in it, and the earliest document
-with such a run is the partner of all others; there are never more partners
-than lines, however many copies a run has.  Each document is aligned with its
+still consists of whole lines.  A block long enough to be deleted consists of
+shortest runs of lines that are long enough themselves, and the earliest
+document with such a run is the partner of all others; a document has at most
+two partners a line, however many copies a run has.  Each document is aligned with its
 partners by patience diff, those named by the rarest runs first, and loses the
 aligned blocks that are long enough.
 """
@@ -122,22 +122,25 @@ def _run_ends(words: list[int], least: int) -> list[int]:
     return ends
 
 
+def block_runs(hashes: list[int], words: list[int], block_words: int) -> list[tuple[int, int, int]]:
+    """(hash, start, end) of the shortest runs with ``block_words`` words from each line on, and up to each line.
+
+    Together they cover every line of every longer run, and none reaches beyond it.
+    """
+    count = len(words)
+    spans = set(enumerate(_run_ends(words, block_words)))
+    spans |= {(count - end, count - start) for start, end in enumerate(_run_ends(words[::-1], block_words))}
+    lines = np.asarray(hashes, dtype=np.int64).tobytes()
+    return [(xxhash.xxh3_64_intdigest(lines[8 * start : 8 * end]) - (1 << 63), start, end) for start, end in spans]
+
+
 def anchor_runs(hashes: list[int], words: list[int], block_words: int) -> set[int]:
-    """Hashes of the runs that documents sharing a block of ``block_words`` words have in common.
+    """Hashes of the runs by which documents sharing a block of ``block_words`` words find each other.
 
-    Such a block begins with its shortest run of that many words.  Of the runs
-    of half as many words inside, both documents pick the smallest hash.
+    Each is long enough to be deleted, so whichever document holds it first is
+    a partner that the others can lose it to.
     """
-    lines = np.asarray(hashes, dtype=np.int64)
-    halves = _run_ends(words, (block_words + 1) // 2)
-    runs = [xxhash.xxh3_64_intdigest(lines[start:end].tobytes()) - (1 << 63) for start, end in enumerate(halves)]
-    inside = 0
-    anchors = set()
-    for start, end in enumerate(_run_ends(words, block_words)):
-        while inside < len(halves) and halves[inside] <= end:
-            inside += 1
-        anchors.add(min(runs[start:inside]))
-    return anchors
+    return {run for run, _, _ in block_runs(hashes, words, block_words)}
 
 
 def _line_sequences(docs: DataFrame, id_col: str, text_col: str, block_words: int) -> DataFrame:

@@ -40,6 +40,22 @@ def test_later_document_loses_the_passage(spark):
     assert texts[3] == ""
 
 
+def sentence(seed, words):
+    """One line of so many invented words."""
+    return prose(seed, words).replace(".", "").capitalize() + "."
+
+
+def test_earlier_holder_of_one_line_hides_no_passage(spark):
+    ship_package(spark)
+    texts = []
+    for k in range(100, 200, 10):
+        passage = [sentence(k, 25), sentence(k + 1, 15), sentence(k + 2, 15)]
+        texts += [passage[0] + " " + sentence(k + 3, 40), " ".join(passage), " ".join([*passage, "Own end."])]
+    report = {r["doc_id"]: r["text"] for r in linededup.repeated_line_report(documents(spark, texts)).collect()}
+    assert [report[k] for k in range(2, len(texts), 3)] == ["Own end."] * 10
+    assert all(report[k] == texts[k] for k in range(len(texts)) if k % 3 == 0)
+
+
 def test_many_copies_have_one_partner(spark):
     ship_package(spark)
     docs = documents(spark, [prose(20, 100)] * 50)
