@@ -5,9 +5,10 @@ capitalized word, so that a passage pasted into the middle of a paragraph
 still consists of whole lines.  A block long enough to be deleted consists of
 shortest runs of lines that are long enough themselves, and the earliest
 document with such a run is the partner of all others; a document has at most
-two partners a line, however many copies a run has.  Each document is aligned with its
-partners by patience diff, those named by the rarest runs first, and loses the
-aligned blocks that are long enough.
+two partners a line, however many copies a run has.  A document loses all such
+runs, wherever and however often they stand in it or in the partner.  The rest
+is aligned with the partners by patience diff, those named by the rarest runs
+first, so that blocks with insertions on the other side go as well.
 """
 
 from __future__ import annotations
@@ -83,11 +84,12 @@ def patience_aligned(own: Sequence[int], other: Sequence[int]) -> set[int]:
     return aligned
 
 
-def without_repeats(text: str, partners: list[list[int]], block_words: int) -> tuple[str, int, int]:
-    """``text`` less its aligned blocks of ``block_words`` or more; lines and words removed."""
+def without_repeats(text: str, partners: list[list[int]], held: set[int], block_words: int) -> tuple[str, int, int]:
+    """``text`` less its ``held`` runs and aligned blocks of ``block_words`` or more; lines and words removed."""
     lines = split_lines(text)
     own = line_hashes(lines)
-    aligned: set[int] = set()
+    runs = block_runs(own, [len(x.split()) for x in lines], block_words)
+    aligned = {k for run, start, end in runs if run in held for k in range(start, end)}
     for partner in partners:
         if not {own[k] for k in range(len(own)) if k not in aligned}.isdisjoint(partner):
             aligned |= patience_aligned(own, partner)
@@ -160,31 +162,32 @@ def _line_sequences(docs: DataFrame, id_col: str, text_col: str, block_words: in
 
 
 def _partners(sequences: DataFrame) -> DataFrame:
-    """(id, partners): the line sequences each document is to be aligned with, rarest link first."""
+    """(id, partners, held): the line sequences to align each document with, rarest link first, and its runs that they hold."""
     held = sequences.select("id", F.explode("anchors").alias("run"))
     shared = held.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("holders")).where("first_id < last_id")
-    pairs = held.join(shared, "run").where("id > first_id").groupBy("id", "first_id").agg(F.min("holders").alias("holders"))
+    pairs = held.join(shared, "run").where("id > first_id").groupBy("id", "first_id").agg(F.min("holders").alias("holders"), F.collect_list("run").alias("runs"))
     theirs = sequences.select(F.col("id").alias("first_id"), "lines")
     listed = F.array_sort(F.collect_list(F.struct("holders", "first_id", "lines")))
-    return pairs.join(theirs, "first_id").groupBy("id").agg(listed.alias("partners")).select("id", F.col("partners.lines").alias("partners"))
+    held_runs = F.flatten(F.collect_list("runs"))
+    return pairs.join(theirs, "first_id").groupBy("id").agg(listed.alias("partners"), held_runs.alias("held")).select("id", F.col("partners.lines").alias("partners"), "held")
 
 
 def _cleaned(docs: DataFrame, id_col: str, text_col: str, block_words: int) -> DataFrame:
     """(row, cleaned): every input row as a struct, and its text, removed_lines and removed_words."""
 
     @F.arrow_udf("text string, removed_lines int, removed_words int")
-    def clean(texts: pa.Array, partners: pa.Array) -> pa.Array:
+    def clean(texts: pa.Array, partners: pa.Array, held: pa.Array) -> pa.Array:
         done = []
-        for text, others in zip(texts, partners, strict=True):
+        for text, others, runs in zip(texts, partners, held, strict=True):
             value = text.as_py()
-            done.append((value, 0, 0) if value is None or not others.is_valid else without_repeats(value, others.as_py(), block_words))
+            done.append((value, 0, 0) if value is None or not others.is_valid else without_repeats(value, others.as_py(), set(runs.as_py()), block_words))
         kinds = (("text", pa.string()), ("removed_lines", pa.int32()), ("removed_words", pa.int32()))
         return pa.StructArray.from_arrays([pa.array([row[k] for row in done], kind) for k, (_, kind) in enumerate(kinds)], [name for name, _ in kinds])
 
     partners = _partners(stored(_line_sequences(docs, id_col, text_col, block_words), "document_lines"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     joined = rows.join(partners, F.col("row")[id_col] == partners["id"], "left")
-    return joined.select("row", clean(F.col("row")[text_col], "partners").alias("cleaned"))
+    return joined.select("row", clean(F.col("row")[text_col], "partners", "held").alias("cleaned"))
 
 
 def remove_repeated_lines(docs: DataFrame, block_words: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

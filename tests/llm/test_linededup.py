@@ -56,6 +56,19 @@ def test_earlier_holder_of_one_line_hides_no_passage(spark):
     assert all(report[k] == texts[k] for k in range(len(texts)) if k % 3 == 0)
 
 
+def test_repeated_and_reordered_passages_go(spark):
+    ship_package(spark)
+    a, b = (" ".join(sentence(k + n, 15) for n in range(4)) for k in (300, 310))
+    x, y, z = (sentence(k, 30) for k in (320, 330, 340))
+    twice_first = [f"{x} {a} {y} {a} {z}", f"Own start. {a} Own end."]
+    twice_later = [f"{x} {b} {y}", f"Own start. {b} Own middle. {b} Own end."]
+    c, d = (" ".join(sentence(k + n, 15) for n in range(4)) for k in (350, 360))
+    reverse = [f"{c} {z} {d}", f"Own start. {d} Own middle. {c} Own end."]
+    report = {r["doc_id"]: r["text"] for r in linededup.repeated_line_report(documents(spark, [*twice_first, *twice_later, *reverse])).collect()}
+    assert report[1] == "Own start. Own end."
+    assert report[3] == report[5] == "Own start. Own middle. Own end."
+
+
 def test_many_copies_have_one_partner(spark):
     ship_package(spark)
     docs = documents(spark, [prose(20, 100)] * 50)
