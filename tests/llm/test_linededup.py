@@ -69,6 +69,13 @@ def test_repeated_and_reordered_passages_go(spark):
     assert report[3] == report[5] == "Own start. Own middle. Own end."
 
 
+def test_passage_of_thirty_words_goes_by_default(spark):
+    ship_package(spark)
+    passage = sentence(400, 15) + " " + sentence(401, 15)
+    docs = documents(spark, [passage + " First end.", "Own start. " + passage + " Own end."])
+    assert [r["text"] for r in linededup.remove_repeated_lines(docs).orderBy("doc_id").collect()] == [passage + " First end.", "Own start. Own end."]
+
+
 def test_many_copies_have_one_partner(spark):
     ship_package(spark)
     docs = documents(spark, [prose(20, 100)] * 50)
