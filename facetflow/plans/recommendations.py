@@ -7,6 +7,8 @@ learns tastes from them and ranks all products for each user.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,8 +44,8 @@ def interests(events: DataFrame) -> DataFrame:
 def product_recommendations(events: DataFrame, top: int = 10, rank: int = 16) -> DataFrame:
     """The ``top`` products each registered user has not bought yet, best first.
 
-    Returns user_key, product_key, score and position.  A user who bought many
-    of the products ranked highest gets fewer.
+    Returns user_key, product_key, score and position.  Only a user who bought
+    nearly all products gets fewer.
     """
     known = cut_lineage(interests(events))
     result = "user_key long, product_key long, score double, position int"
@@ -52,7 +54,13 @@ def product_recommendations(events: DataFrame, top: int = 10, rank: int = 16) ->
     model = ALS(
         userCol="user_key", itemCol="product_key", ratingCol="strength", implicitPrefs=True, rank=rank, maxIter=8, regParam=0.1, alpha=10.0, seed=7
     ).fit(known.select(F.col("user_key").cast("int"), F.col("product_key").cast("int"), "strength"))
-    ranked = model.recommendForAllUsers(4 * top).select(F.col("user_key").cast("bigint"), F.inline("recommendations"))
+    # Enough candidates for each user that ``top`` are left without those bought; powers of two keep the rankings few.
+    needed = F.count_if("bought") + top
+    candidates = F.when(needed <= 4 * top, 4 * top).otherwise(F.pow(F.lit(2), F.ceil(F.log2(needed)))).cast("int")
+    users = cut_lineage(known.groupBy(F.col("user_key").cast("int")).agg(candidates.alias("candidates")))
+    sizes = [r["candidates"] for r in users.select("candidates").distinct().collect()]
+    rankings = [model.recommendForUserSubset(users.where(F.col("candidates") == size), size) for size in sizes]
+    ranked = reduce(DataFrame.unionByName, rankings).select(F.col("user_key").cast("bigint"), F.inline("recommendations"))
     fresh = ranked.select("user_key", F.col("product_key").cast("bigint"), F.col("rating").cast("double").alias("score")).join(
         known.where("bought").select("user_key", "product_key"), ["user_key", "product_key"], "left_anti"
     )

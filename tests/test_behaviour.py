@@ -87,3 +87,12 @@ def test_recommendations_follow_taste(spark):
         assert all((p <= 6) == (user <= 10) for p in own[:5])
     assert 2 not in {r["product_key"] for r in found if r["user_key"] == 1}
     assert recommendations.product_recommendations(events_of(spark, bought).where("false")).count() == 0
+
+
+def test_frequent_buyers_get_all_recommendations(spark):
+    # User 1 bought 15 of 20 products, more than twice as many as are ranked for others.
+    rows = [with_fields(sale(f"b{u}", t(1, 2), str(u), range(1, 16) if u == 1 else range(u, u + 3)), user_id_db=str(u)) for u in range(1, 19)]
+    found = recommendations.product_recommendations(events_of(spark, *rows), top=2).collect()
+    own = {r["position"]: r["product_key"] for r in found if r["user_key"] == 1}
+    assert set(own) == {1, 2} and min(own.values()) > 15
+    assert len(found) == 2 * 18
