@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import contexttree, decontaminate, language, linededup, neardup, packing, quality, secrets, toxicity, urlfilter
+from facetflow.llm import bytepairs, contexttree, decontaminate, language, linededup, neardup, packing, quality, secrets, toxicity, urlfilter
 from facetflow.llm.tables import fold, read_table
 from facetflow.llm.wordscores import word_scores
 
@@ -88,3 +88,12 @@ def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     tree = contexttree.train_context_tree(docs.where(~held_out))
     scores = word_scores(docs, ~held_out, extra={"held_out": held_out, "score": contexttree.tree_score(spark, F.col("text"), tree)})
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's byte-level tokens and of the bytes they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ids = read_table(spark, source_dir, "documents").select("doc_id", bytepairs.encode_text(spark, F.col("text"), ranks).alias("ids"))
+    decoded = ids.withColumn("decoded", bytepairs.decode_ids(spark, F.col("ids"), ranks))
+    digest = F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
