@@ -11,8 +11,11 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ LONG_TEXT = 100_000
 
 # No alternative of the pattern goes on from other characters into white space, or from a letter into a digit or back.
 _SAFE = re.compile(r"(?<=\S)(?=[ \n])|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
-_WHITE = "\t-\r \x85\xa0  -     　"
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 class BytePairs:
@@ -92,7 +95,9 @@ def encode_text(spark: SparkSession, text: Column, rank_file: str, pattern: str
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(ranks.value, pattern)
         for texts in parts:
-            yield pa.array([vocabulary.encode(t or "") for t in texts.to_pylist()], pa.list_(pa.int32()))
+            ids = [np.asarray(vocabulary.encode(t or ""), dtype=np.int32) for t in texts.to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
 
     return encode(text.cast("string"))
 
@@ -106,6 +111,7 @@ def decode_ids(spark: SparkSession, ids: Column, rank_file: str, pattern: str =
     def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(ranks.value, pattern)
         for rows in parts:
-            yield pa.array([vocabulary.decode(row or []) for row in rows.to_pylist()], pa.binary())
+            flat, ends = rows.flatten().to_numpy(), np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])
+            yield pa.array([vocabulary.decode(flat[a:b].tolist()) for a, b in pairwise(ends)], pa.binary())
 
     return decode(ids)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import bytepairs, contexttree, decontaminate, language, linededup, neardup, packing, quality, secrets, toxicity, urlfilter
+from facetflow.llm import bytepairs, contexttree, decontaminate, language, lexical, linededup, neardup, packing, quality, secrets, toxicity, urlfilter
 from facetflow.llm.tables import fold, read_table
 from facetflow.llm.wordscores import word_scores
 
@@ -97,3 +97,8 @@ def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     decoded = ids.withColumn("decoded", bytepairs.decode_ids(spark, F.col("ids"), ranks))
     digest = F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def ranked_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty best documents for each benchmark item, by shared words."""
+    return lexical.rank_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), top=50)
