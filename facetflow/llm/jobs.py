@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import bytepairs, contexttree, decontaminate, language, lexical, linededup, neardup, packing, quality, secrets, toxicity, urlfilter
-from facetflow.llm.tables import fold, read_table
+from facetflow.llm import alignment, bytepairs, contexttree, decontaminate, language, lexical, linededup, neardup, packing, quality, secrets, toxicity, urlfilter
+from facetflow.llm.tables import fold, read_table, stored
 from facetflow.llm.wordscores import word_scores
 
 
@@ -102,3 +102,10 @@ def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def ranked_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fifty best documents for each benchmark item, by shared words."""
     return lexical.rank_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), top=50)
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = stored(alignment.align_tokens(read_table(spark, source_dir, "documents"), *files), "aligned_tokens")
+    return alignment.link_support(aligned, alignment.count_links(aligned))

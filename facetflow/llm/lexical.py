@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from facetflow.llm.arrays import ranges
 from facetflow.llm.tables import stored
 
 #: Queries whose words are sent to all workers together.
@@ -85,12 +86,6 @@ class Best:
         self.scores, self.ids = scores[order], ids[order]
 
 
-def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All positions from each begin up to its end."""
-    sizes = ends - begins
-    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-
-
 class Strata:
     """An index of some documents: strata of equal m, with postings by word and falling tf."""
 
@@ -116,7 +111,7 @@ class Strata:
     def search(self, terms: np.ndarray, weights: np.ndarray, best: Best) -> None:
         """Add the documents that belong to the best for these words."""
         begins, ends = self.of_term[terms], self.of_term[terms + 1]
-        lists, weight = _ranges(begins, ends), np.repeat(weights, ends - begins)
+        lists, weight = ranges(begins, ends), np.repeat(weights, ends - begins)
         bounds = np.zeros(self.count, np.int64)
         np.add.at(bounds, self.stratum[lists], weight * self.impact[self.begins[lists]])
         order = np.argsort(-bounds, kind="stable")
@@ -127,7 +122,7 @@ class Strata:
             visited &= bounds >= best.least
             here = visited[self.stratum[lists]]
             chosen = lists[here]
-            postings = _ranges(self.begins[chosen], self.ends[chosen])
+            postings = ranges(self.begins[chosen], self.ends[chosen])
             added = np.repeat(weight[here], self.ends[chosen] - self.begins[chosen]) * self.impact[postings]
             docs, which = np.unique(self.doc[postings], return_inverse=True)
             scores = np.zeros(len(docs), np.int64)

@@ -46,11 +46,11 @@ def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     return source.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _least_shared(counts: DataFrame) -> int:
-    """The smallest power of two such that at most ``SHARED_WORDS`` words are as frequent."""
+def least_shared(counts: DataFrame, most: int = SHARED_WORDS) -> int:
+    """The smallest power of two such that at most ``most`` rows have an n as high."""
     sizes = {int(r["power"]): r["count"] for r in counts.groupBy(F.floor(F.log2("n")).alias("power")).count().collect()}
     shared, power = 0, max(sizes, default=0) + 1
-    while power > 0 and shared + sizes.get(power - 1, 0) <= SHARED_WORDS:
+    while power > 0 and shared + sizes.get(power - 1, 0) <= most:
         power -= 1
         shared += sizes.get(power, 0)
     return 2**power
@@ -70,7 +70,7 @@ def word_scores(docs: DataFrame, training: Column, extra: dict[str, Column] | No
     ends = corpus.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     train_tokens, vocabulary = total + ends, distinct + (ends > 0)
-    least = _least_shared(counts)
+    least = least_shared(counts)
     shared = docs.sparkSession.sparkContext.broadcast({r["word"].encode(): r["n"] for r in counts.where(F.col("n") >= least).toLocalIterator()})
 
     @F.arrow_udf("n_tokens long, n_known long, log_sum double, rare array<string>")
