@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetflow.llm.arrays import lists, ranges, slices
+from facetflow.llm.bytepairs import byte_characters
 from facetflow.llm.tables import stored
 from facetflow.llm.wordscores import least_shared
 
@@ -77,13 +78,6 @@ def split_words(text: str) -> list[str]:
 NO_GROUPS = Groups(*(np.zeros(0, np.int32) for _ in range(4)))
 
 
-def _byte_level() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 class TokenizerPair:
     """Tokenizer A, byte-level BPE, and tokenizer B, BPE over pieces that start with a space."""
 
@@ -93,7 +87,7 @@ class TokenizerPair:
 
         self.a, self.b = Tokenizer.from_str(a_definition), SentencePieceProcessor(model_proto=b_model)
         self.a.encode_special_tokens = True
-        of_char = _byte_level()
+        of_char = {character: byte for byte, character in byte_characters().items()}
         self.a_bytes = [bytes(map(of_char.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
         piece = lambda i: bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("\u2581", " ").encode()
         self.b_bytes = [piece(i) for i in range(self.b.get_piece_size())]

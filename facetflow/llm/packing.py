@@ -13,10 +13,12 @@ each length and every piece looks up its place in the plan.
 from __future__ import annotations
 
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from facetflow.llm.bytepairs import byte_characters
 from facetflow.llm.tables import stored
 
 #: Words whose ids a Python worker remembers at most.
@@ -31,6 +34,8 @@ CACHED_WORDS = 2_000_000
 #: Pieces of one length that are numbered in one sort.
 NUMBERED_TOGETHER = 1_000_000
 
+_BYTE_CHARACTERS = byte_characters()
+
 
 class WordIds:
     """Token ids of the words seen lately, within a fixed number of entries.
@@ -65,6 +70,7 @@ def _tokenizer(definition: str):
     specials = {token.content: i for i, token in sorted(tokenizer.get_added_tokens_decoder().items())}
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     by_word = bool(specials) and ids("One, two\n THREE") == [i for word in ("one", ",", "two", "three") for i in ids(word)]
+    by_word &= ids("\u00fcber") == [token.id for token in tokenizer.model.tokenize("\u00c3\u00bcber")]
     return tokenizer, specials, WordIds() if by_word else None
 
 
@@ -105,7 +111,16 @@ def _stem_and_mark(word: str) -> tuple[str, str]:
 
 
 def _encode_words(words: list[str], tokenizer, specials: dict[str, int], known: dict[str, bytes]) -> None:
-    """Encode many words in few calls, told apart by a special token between them."""
+    """Encode words by the model alone if they are letters in lower case, which no other step changes.
+
+    The others are encoded in few calls, told apart by a special token between them.
+    """
+    tokenize = tokenizer.model.tokenize
+    for word in words:
+        if word.isalpha() and word.islower() and is_normalized("NFC", word):
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            known[word] = array("I", [token.id for token in tokenize(spelled)]).tobytes()
+    words = [word for word in words if word not in known]
     separator, separator_id = next(iter(specials.items()))
     for at in range(0, len(words), 2000):
         some = words[at : at + 2000]

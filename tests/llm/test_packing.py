@@ -59,7 +59,7 @@ def test_no_documents(spark, tokenizer_file):
 
 @pytest.mark.parametrize(
     "text",
-    ["It's we'll THE'RE", "a<|endoftext|>b", "x\x1cy z", "Σίσυφος ΟΔΟΣ", "éa e ́", "don't, stop... 3,14 (ok)!", "İstanbul, ǅ.", "tab\tand wide​space", ""],
+    ["It's we'll THE'RE", "a<|endoftext|>b", "x\x1cy z", "Σίσυφος ΟΔΟΣ", "éa e ́", "don't, stop... 3,14 (ok)!", "İstanbul, ǅ.", "\u00fcber \u00e9l\u00e8ve \u017fo \u00aa \u01c6 \u00df\u0131 \u4f60\u597da \u1e9e e\u0301t\u00e9", "tab\tand wide​space", ""],
 )
 def test_word_by_word_encoding_equals_whole_texts(tokenizer_file, text):
     with open(tokenizer_file, encoding="utf-8") as file:
