@@ -35,11 +35,11 @@ RANGE_CHARS = 65_536
 #: Fragments that are joined in one step.
 JOINED_TOGETHER = 8
 #: Words whose ids a Python worker remembers at most.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 #: Links whose counts every worker holds at most.
 SHARED_LINKS = 1_000_000
 #: Tokens that a worker links in one step, but for a longer single document.
-_TOKENS_TOGETHER = 1_000_000
+_TOKENS_TOGETHER = 250_000
 
 #: Links of a group beyond which they are counted by distinct ids.
 _MANY_LINKS = 10_000
@@ -210,8 +210,8 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _pair(*models.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 250):
+                some = batch.slice(at, 250)
                 ids = [found or (b"", b"") for found in pair.encode([split_words(t) if t else [] for t in some.column(1).to_pylist()])]
                 a_ids, b_ids = (np.frombuffer(b"".join(x), dtype=np.int32) for x in zip(*ids, strict=True))
                 groups = pair.group(a_ids, b_ids)
