@@ -102,7 +102,7 @@ def encode_text(spark: SparkSession, text: Column, rank_file: str, pattern: str
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(ranks.value, pattern)
         for texts in parts:
-            ids = [np.asarray(vocabulary.encode(t or ""), dtype=np.int32) for t in texts.to_pylist()]
+            ids = [np.asarray(vocabulary.encode(t.as_py() or ""), dtype=np.int32) for t in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
 

@@ -93,7 +93,8 @@ def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's byte-level tokens and of the bytes they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ids = read_table(spark, source_dir, "documents").select("doc_id", bytepairs.encode_text(spark, F.col("text"), ranks).alias("ids"))
+    # Stored in between: tasks that encode and decode at once would keep twice as many Python workers.
+    ids = stored(read_table(spark, source_dir, "documents").select("doc_id", bytepairs.encode_text(spark, F.col("text"), ranks).alias("ids")), "token_ids")
     decoded = ids.withColumn("decoded", bytepairs.decode_ids(spark, F.col("ids"), ranks))
     digest = F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
