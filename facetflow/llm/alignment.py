@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from facetflow.llm.arrays import lists, ranges, slices
 from facetflow.llm.bytepairs import byte_characters
-from facetflow.llm.tables import stored
+from facetflow.llm.tables import small_batches, stored
 from facetflow.llm.wordscores import least_shared
 
 #: Characters of a document that one task encodes at a time.
@@ -202,6 +202,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
     ignored.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     with open(a_file, encoding="utf-8") as a, open(b_file, "rb") as b:
         models = spark.sparkContext.broadcast((a.read(), b.read()))
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))

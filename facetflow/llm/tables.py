@@ -25,6 +25,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, most: str = "8m") -> None:
+    """Have Spark exchange at most ``most`` bytes at a time with Python workers in this session.
+
+    Rows with long lists of tokens would otherwise fill batches of 64 MB,
+    which every task holds several times.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
+
+
 def drawn(df: DataFrame, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` at random, all if it has fewer, in one partition.
 
