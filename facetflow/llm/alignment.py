@@ -35,7 +35,7 @@ RANGE_CHARS = 65_536
 #: Fragments that are joined in one step.
 JOINED_TOGETHER = 8
 #: Words whose ids a Python worker remembers at most.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 #: Links whose counts every worker holds at most.
 SHARED_LINKS = 1_000_000
 #: Tokens that a worker links in one step, but for a longer single document.
