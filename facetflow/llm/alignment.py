@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from facetflow.llm.arrays import lists, ranges, slices
 from facetflow.llm.bytepairs import byte_characters
-from facetflow.llm.tables import small_batches, stored
+from facetflow.llm.tables import stored
 from facetflow.llm.wordscores import least_shared
 
 #: Characters of a document that one task encodes at a time.
@@ -120,8 +120,7 @@ class TokenizerPair:
         """Ids of both tokenizers for each list of words; None if one of its words is not given back."""
         a, b = self.known
         if len(a) > REMEMBERED_WORDS:
-            a.clear()
-            b.clear()
+            self.forget()
         self._learn(list(set().union(*texts).difference(a)))
         found: list[tuple[bytes, bytes] | None] = []
         for words in texts:
@@ -131,6 +130,11 @@ class TokenizerPair:
                 found.append(None)
         return found
 
+    def forget(self) -> None:
+        """Free the memory of remembered words."""
+        for known in self.known:
+            known.clear()
+
     def group(self, a_ids: np.ndarray, b_ids: np.ndarray) -> Groups:
         """Cut tokens that spell the same bytes wherever both tokenizers end one."""
         a_ends, b_ends = np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids])
@@ -202,7 +206,6 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
     ignored.
     """
     spark = docs.sparkSession
-    small_batches(spark)
     with open(a_file, encoding="utf-8") as a, open(b_file, "rb") as b:
         models = spark.sparkContext.broadcast((a.read(), b.read()))
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
@@ -220,6 +223,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
                 n_groups = np.diff(np.searchsorted(np.cumsum(groups.a_sizes), np.cumsum(counts[0]), side="right"), prepend=0)
                 columns = [lists(values, sizes) for values, sizes in zip(groups, (*counts, n_groups, n_groups), strict=True)]
                 yield pa.RecordBatch.from_arrays([some.column(0), *columns], ["id", *Groups._fields])
+        pair.forget()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

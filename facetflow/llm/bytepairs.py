@@ -20,8 +20,6 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm.tables import small_batches
-
 #: Contractions, words, numbers and marks with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters from which on a text is encoded in parts.
@@ -97,7 +95,6 @@ def encode_text(spark: SparkSession, text: Column, rank_file: str, pattern: str
 
     Strings that spell special tokens are ordinary text.
     """
-    small_batches(spark)
     with open(rank_file, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
 
@@ -114,7 +111,6 @@ def encode_text(spark: SparkSession, text: Column, rank_file: str, pattern: str
 
 def decode_ids(spark: SparkSession, ids: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
     """The bytes that token ids stand for, as binary; null ids give none."""
-    small_batches(spark)
     with open(rank_file, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
 

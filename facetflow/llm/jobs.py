@@ -108,5 +108,6 @@ def ranked_search(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the tokens of two public tokenizers line up in every document."""
     files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    aligned = stored(alignment.align_tokens(read_table(spark, source_dir, "documents"), *files), "aligned_tokens")
+    # Small row groups: lists of tokens take much more memory than their files show.
+    aligned = stored(alignment.align_tokens(read_table(spark, source_dir, "documents"), *files), "aligned_tokens", **{"parquet.block.size": str(8 << 20)})
     return alignment.link_support(aligned, alignment.count_links(aligned))

@@ -15,25 +15,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """``df`` written once to the shared scratch folder and read back.
 
     Cuts the lineage: what follows reads files that outlive any executor.
+    ``options`` go to the Parquet writer.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_batches(spark: SparkSession, most: str = "8m") -> None:
-    """Have Spark exchange at most ``most`` bytes at a time with Python workers in this session.
-
-    Rows with long lists of tokens would otherwise fill batches of 64 MB,
-    which every task holds several times.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
-
-
 def drawn(df: DataFrame, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` at random, all if it has fewer, in one partition.
 
