@@ -11,9 +11,9 @@ previous build's fact on later ones, unless a full reload is asked for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from facetflow.plans import dimensions, loads, marts
-from facetflow.plans.facts import FACT_COLUMNS
+from facetflow.plans import dimensions, loads, marts, reports
 from facetflow.plans.inputs import Inputs
 from facetflow.plans.staging import RAW_COLUMNS
 from facetflow.session import cut_lineage
@@ -21,6 +21,7 @@ from facetflow.sources import sinks
 
 MANIFEST = "_manifest"
 BUILD_PREFIX = "build="
+REPORTS_PREFIX = "reports="
 
 TABLES = [
     "dim_date", "dim_store", "dim_user", "dim_location", "dim_products", "dim_stone", "dim_alloy", "dim_option",
@@ -28,9 +29,29 @@ TABLES = [
 ]
 
 
-def current_build(spark: SparkSession, dest: str) -> str | None:
+#: Reports that the stored fact and dimensions give, and the column that holds their revenue.
+REPORTS = {
+    "mart_daily_revenue": (lambda w: marts.mart_daily_revenue(w.fact, w.dim_date, w.dim_user), "daily_revenue"),
+    "mart_geographic": (lambda w: marts.mart_geographic(w.fact, w.dim_location, w.dim_user), "revenue_per_country"),
+    "mart_popular_product": (lambda w: marts.mart_popular_product(w.fact, w.dim_location, w.dim_user, w.dim_products), None),
+    "mart_product_revenue": (lambda w: marts.mart_product_revenue(w.fact, w.dim_products), "revenue_by_product"),
+    "revenue_by_alloy": (lambda w: reports.revenue_by_alloy(w.fact, w.dim_option, w.dim_alloy), "revenue"),
+    "revenue_by_stone": (lambda w: reports.revenue_by_stone(w.fact, w.dim_option, w.dim_stone), "revenue"),
+    "revenue_by_store": (lambda w: reports.revenue_by_store(w.fact), "revenue"),
+    "revenue_by_category": (lambda w: reports.revenue_by_category(w.fact, w.dim_products), "revenue"),
+    "weekly_revenue": (lambda w: reports.weekly_revenue(w.fact, w.dim_date, w.dim_user), "revenue"),
+    "weekday_revenue": (lambda w: reports.weekday_revenue(w.fact, w.dim_date, w.dim_user), "revenue"),
+    "country_daily_revenue": (lambda w: reports.country_daily_revenue(w.fact, w.dim_date, w.dim_location, w.dim_user), "revenue"),
+    "order_summary": (lambda w: reports.order_summary(w.fact, w.dim_date, w.dim_location), "revenue"),
+    "order_value_by_country": (lambda w: reports.order_value_by_country(w.fact, w.dim_location, w.dim_user), "revenue"),
+    "top_products_per_country": (lambda w: reports.top_products_per_country(w.fact, w.dim_location, w.dim_user), "revenue_per_country"),
+    "internal_sales_share": (lambda w: reports.internal_sales_share(w.fact, w.dim_date, w.dim_user), "internal_revenue"),
+}
+
+
+def current_build(spark: SparkSession, dest: str, prefix: str = BUILD_PREFIX) -> str | None:
     """Newest build folder of ``dest`` whose manifest is complete."""
-    builds = sorted((n for n in sinks.list_children(spark, dest) if n.startswith(BUILD_PREFIX)), reverse=True)
+    builds = sorted((n for n in sinks.list_children(spark, dest) if n.startswith(prefix)), reverse=True)
     for b in builds:
         if sinks.path_exists(spark, f"{dest.rstrip('/')}/{b}/{MANIFEST}/{sinks.SUCCESS}"):
             return f"{dest.rstrip('/')}/{b}"
@@ -41,8 +62,7 @@ def read_built_table(spark: SparkSession, dest: str, table: str) -> DataFrame |
     build = current_build(spark, dest)
     if build is None:
         return None
-    cols = FACT_COLUMNS if table == "fact_sales_order" else None
-    return sinks.read_version(spark, f"{build}/{table}", cols)
+    return loads.read_fact(spark, build) if table == loads.FACT_TABLE else sinks.read_version(spark, f"{build}/{table}")
 
 
 def stored_inputs(spark: SparkSession, dest: str) -> Inputs:
@@ -84,16 +104,12 @@ def build_warehouse(w: Inputs, dest: str, full_reload: bool = False) -> DataFram
     than from their lineage.
     """
     spark = w.spark
-    previous_fact = None if full_reload else read_built_table(spark, dest, "fact_sales_order")
+    previous = None if full_reload else current_build(spark, dest)
     build = f"{dest.rstrip('/')}/{BUILD_PREFIX}{sinks.new_version_name()[len(sinks.VERSION_PREFIX):]}"
 
-    def write(name: str, df: DataFrame, partition_by=None) -> DataFrame:
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{build}/{name}")
-        cols = FACT_COLUMNS if name == "fact_sales_order" else df.columns
-        return sinks.read_version(spark, f"{build}/{name}", cols)
+    def write(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{build}/{name}")
+        return sinks.read_version(spark, f"{build}/{name}", df.columns)
 
     w.rates = write("currency_rates", w.rates)
     share_stages(w)
@@ -107,9 +123,10 @@ def build_warehouse(w: Inputs, dest: str, full_reload: bool = False) -> DataFram
         "dim_alloy": write("dim_alloy", w.dim_alloy),
         "dim_option": write("dim_option", w.dim_option),
     }
-    stored["fact_sales_order"] = write(
-        "fact_sales_order", loads.merged_fact(previous_fact, w.sales), partition_by=["update_date"]
-    )
+    if previous is None:
+        stored["fact_sales_order"] = loads.store_fact(spark, build, w.fact)
+    else:
+        stored["fact_sales_order"] = loads.merge_fact(spark, build, w.sales, from_root=previous)
     fact = stored["fact_sales_order"]
     stored["mart_daily_revenue"] = write(
         "mart_daily_revenue", marts.mart_daily_revenue(fact, stored["dim_date"], stored["dim_user"])
@@ -128,3 +145,36 @@ def build_warehouse(w: Inputs, dest: str, full_reload: bool = False) -> DataFram
     manifest = spark.createDataFrame(counts, "table_name string, row_count bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{build}/{MANIFEST}")
     return sinks.read_version(spark, f"{build}/{MANIFEST}")
+
+
+def publish_reports(spark: SparkSession, dest: str) -> DataFrame:
+    """Write every mart and sales report from the newest build in ``dest`` as a table.
+
+    The raw sources are not read.  All reports become current together when
+    the last is written, so a failed run leaves the earlier ones in place.
+    Returns report, row_count and revenue (NULL for a report without any).
+    """
+    w = stored_inputs(spark, dest)
+    folder = f"{dest.rstrip('/')}/{REPORTS_PREFIX}{sinks.new_version_name()[len(sinks.VERSION_PREFIX):]}"
+    totals = []
+    for name, (report, revenue) in REPORTS.items():
+        report(w).write.mode("errorifexists").parquet(f"{folder}/{name}")
+        total = F.coalesce(F.sum(revenue), F.lit(0)).cast("double") if revenue else F.lit(None).cast("double")
+        totals.append((name, *sinks.read_version(spark, f"{folder}/{name}").agg(F.count("*"), total).first()))
+    written = spark.createDataFrame(totals, "report string, row_count bigint, revenue double")
+    written.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{MANIFEST}")
+    return sinks.read_version(spark, f"{folder}/{MANIFEST}")
+
+
+def read_report(spark: SparkSession, dest: str, name: str) -> DataFrame | None:
+    """A report as last published, or None before the first time."""
+    folder = current_build(spark, dest, REPORTS_PREFIX)
+    return None if folder is None else sinks.read_version(spark, f"{folder}/{name}")
+
+
+def revenue_by_symbol(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per currency symbol of the fact ``after``, its lines and the USD revenue in both."""
+    usd = F.sum(F.col("product_amount") * F.col("product_price_usd"))
+    old = before.groupBy("currency_symbol").agg(usd.alias("revenue_before"))
+    new = after.groupBy("currency_symbol").agg(F.count("*").alias("line_count"), usd.alias("revenue_after"))
+    return new.join(old, "currency_symbol", "left").select("currency_symbol", "line_count", F.coalesce("revenue_before", F.lit(0.0)).alias("revenue_before"), "revenue_after")

@@ -101,11 +101,16 @@ def publish_partitions(df: DataFrame, root: str, name: str, partition_by: list[s
 
 def read_partitions(spark: SparkSession, version: str, schema: StructType) -> DataFrame:
     """All rows of a version written by ``publish_partitions``."""
+    return read_folders(spark, partition_folders(spark, version), schema)
+
+
+def read_folders(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    """The rows of partition folders, which may belong to several versions."""
     by_version: dict[str, list[str]] = {}
-    for folder in partition_folders(spark, version):
+    for folder in folders:
         base = re.match(rf".*/{VERSION_PREFIX}[^/]+", folder)[0]
         by_version.setdefault(base, []).append(folder)
-    parts = [spark.read.schema(schema).option("basePath", base).parquet(*folders) for base, folders in sorted(by_version.items())]
+    parts = [spark.read.schema(schema).option("basePath", base).parquet(*inside) for base, inside in sorted(by_version.items())]
     return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema)) if len(parts) != 1 else parts[0].select(*schema.names)
 
 

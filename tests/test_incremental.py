@@ -122,3 +122,19 @@ def test_replacing_days_writes_only_those_days(spark, tmp_path):
     assert sorted(map(tuple, loads.read_fact(spark, root).collect())) == sorted(map(tuple, replaced.collect()))
     loads.replace_fact_days(spark, root, w(all_events, 4), all_events.where("_id = 'e7'"))  # no checkout
     assert sinks.current_version(spark, root, loads.FACT_TABLE) == version
+
+
+def test_merging_writes_only_partitions_with_a_new_key(spark, tmp_path):
+    root = str(tmp_path)
+    first = loads.merge_fact(spark, root, _inputs(spark, T1).sales)
+    before = sinks.partition_folders(spark, sinks.current_version(spark, root, loads.FACT_TABLE))
+    again = _inputs(spark, T2).sales.where("date_key = 20210101")
+    merged = loads.merge_fact(spark, root, again)
+    version = sinks.current_version(spark, root, loads.FACT_TABLE)
+    after = sinks.partition_folders(spark, version)
+    assert {f for f in after if not f.startswith(version)} == {f for f in before if not f.endswith("date_key=20210101")}
+    assert {f.removeprefix(version) for f in after if f.startswith(version)} == {"/update_date=2021-01-02/date_key=20210101"}
+    drop = ["update_date", "created_at_utc"]
+    assert sorted(map(tuple, merged.drop(*drop).collect())) == sorted(map(tuple, first.drop(*drop).collect()))
+    loads.merge_fact(spark, root, again)
+    assert sorted(sinks.partition_folders(spark, sinks.current_version(spark, root, loads.FACT_TABLE))) == sorted(after)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from facetflow import jobs, session
 from facetflow.plans import marts, propensity, quality, reports, warehouse
@@ -136,3 +137,47 @@ def test_crawled_rows_without_product_are_kept_apart(spark, source_dir):
     spark.createDataFrame([crawl_row(None, "Nameless too")], schemas.PRODUCT_CRAWL).write.mode("append").parquet(f"{source_dir}/product_crawl.parquet")
     jobs.ingest_product_crawl(spark, source_dir)
     assert sinks.read_current(spark, jobs._warehouse(spark, source_dir), "product_crawl_quarantine").count() == 2
+
+
+def test_sales_are_converted_with_the_stored_rate_table(spark, source_dir):
+    revenue = lambda: {r["date"].day: r["daily_revenue"] for r in jobs.mart_daily_revenue(spark, source_dir).collect()}
+    jobs.load_currency_rates(spark, source_dir)
+    before = revenue()
+    doubled = golden_rates(spark).withColumn("exchange_rate_to_usd", F.col("exchange_rate_to_usd") * 2)
+    jobs.publish(spark, source_dir, "currency_rates", doubled)
+    assert revenue() == {day: 2 * value for day, value in before.items()}
+
+
+def test_new_rate_sheet_changes_fact_and_marts(spark, source_dir, tmp_path):
+    dest, sheet = str(tmp_path / "warehouse"), str(tmp_path / "sheet")
+    jobs.build_warehouse(spark, source_dir, dest)
+    before = days_of(spark, dest)
+    dims = lambda: {name: sorted(map(str, warehouse.read_built_table(spark, dest, name).collect())) for name in warehouse.TABLES if name.startswith("dim_")}
+    old_dims = dims()
+    golden_rates(spark).withColumn("exchange_rate_to_usd", F.col("exchange_rate_to_usd") * 3).write.parquet(sheet)
+    rows = jobs.update_rate_sheet(spark, source_dir, sheet, dest).collect()
+    assert all(r["revenue_after"] == pytest.approx(3 * r["revenue_before"]) for r in rows)
+    assert sum(r["line_count"] for r in rows) == warehouse.read_built_table(spark, dest, "fact_sales_order").count()
+    assert days_of(spark, dest) == {day: pytest.approx(3 * value) for day, value in before.items()} and dims() == old_dims
+
+    build = warehouse.current_build(spark, dest)
+    golden_rates(spark).withColumn("exchange_rate_to_usd", F.lit(None).cast("double")).write.parquet(f"{sheet}-broken")
+    with pytest.raises(ValueError, match="have no rate"):
+        jobs.update_rate_sheet(spark, source_dir, f"{sheet}-broken", dest)
+    assert warehouse.current_build(spark, dest) == build
+
+
+def test_reports_are_published_together(spark, tmp_path, monkeypatch):
+    dest = str(tmp_path)
+    warehouse.build_warehouse(build(spark), dest)
+    rows = {r["report"]: r for r in jobs.publish_reports(spark, dest).collect()}
+    assert len(rows) == 15 and rows["mart_popular_product"]["revenue"] is None
+    assert rows["mart_daily_revenue"]["row_count"] == 2 and rows["mart_daily_revenue"]["revenue"] == 4470.0
+    assert rows["weekday_revenue"]["revenue"] == rows["weekly_revenue"]["revenue"] == 4470.0
+    stored = sorted(map(tuple, warehouse.read_report(spark, dest, "order_summary").collect()))
+    assert len(stored) == rows["order_summary"]["row_count"] > 0
+    fails = lambda w: w.fact.select(F.raise_error(F.lit("lost")).alias("revenue"))
+    monkeypatch.setitem(warehouse.REPORTS, "internal_sales_share", (fails, "revenue"))
+    with pytest.raises(Exception, match="lost"):
+        jobs.publish_reports(spark, dest)
+    assert sorted(map(tuple, warehouse.read_report(spark, dest, "order_summary").collect())) == stored
