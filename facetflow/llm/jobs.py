@@ -85,9 +85,9 @@ def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     docs = read_table(spark, source_dir, "documents")
     held_out = fold(F.col("doc_id"), 7) == 2
-    tree = contexttree.train_context_tree(docs.where(~held_out))
-    scores = word_scores(docs, ~held_out, extra={"held_out": held_out, "score": contexttree.tree_score(spark, F.col("text"), tree)})
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    tree = contexttree.train_context_tree(docs, ~held_out)
+    scores = word_scores(docs, ~held_out, extra={"held_out": held_out, "score": tree.usual_part(F.col("text"))})
+    return tree.complete(scores, "score").select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 import math
+import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from facetflow.llm import wordscores
-from facetflow.llm.contexttree import ContextTree, Scorer, byte_runs, train_context_tree, tree_score
+from facetflow.llm import contexttree, wordscores
+from facetflow.llm.contexttree import byte_runs
 from facetflow.llm.shipping import ship_package
 from tests.llm.rows import documents, odd_documents, prose
 
@@ -59,38 +62,74 @@ def plain_chance(counts, context, bits):
     return last
 
 
-def test_tree_follows_the_definition():
-    depth = 2
-    runs, counts = np.unique(byte_runs(TEXTS, depth)[0], return_counts=True)
-    tree = ContextTree.build(runs, counts, depth)
+def chances(spark, runs, counts, asked, depth):
+    """Log10 chances of the runs ``asked``, learned from ``runs`` with their counts."""
+    rows = [(r, n, n) for r, n in zip(runs, counts, strict=True)] + [(r, 1, 0) for r in asked]
+    table = spark.createDataFrame(rows, "run long, n long, learned long").groupBy("run").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
+    found = {r["run"]: r["chance"] for r in contexttree.run_chances(table, depth).collect()}
+    return [found[r] for r in asked]
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3, 4])
+def test_tree_follows_the_definition(spark, depth):
+    ship_package(spark)
     plain = Counter()
-    for run in plain_runs(TEXTS, depth):
+    runs = Counter(plain_runs(TEXTS, depth))
+    for run, n in runs.items():
         data = run.to_bytes(depth + 1, "big")
-        plain[data[:-1], f"{data[-1]:08b}"] += 1
-    for context in (b"an", b"\xff\xff", b"zn", b"zz"):
-        for byte in b"adz":
-            bits = f"{byte:08b}"
-            ones = [plain_chance(plain, context, bits[:k]) for k in range(8)]
-            expected = sum(math.log10(p if b == "1" else 1 - p) for p, b in zip(ones, bits, strict=True))
-            run = np.asarray([int.from_bytes(context + bytes([byte]), "big")], dtype=np.uint64)
-            assert tree.search(run)[0] == pytest.approx(expected, abs=1e-5)
+        plain[data[:-1], f"{data[-1]:08b}"] += n
+    asked = [(context[-depth:], byte) for context in (b"bban", b"\xff" * 4, b"nazn", b"zzzz") for byte in b"adz"]
+    expected = []
+    for context, byte in asked:
+        bits = f"{byte:08b}"
+        ones = [plain_chance(plain, context, bits[:k]) for k in range(8)]
+        expected.append(sum(math.log10(p if b == "1" else 1 - p) for p, b in zip(ones, bits, strict=True)))
+    found = chances(spark, runs.keys(), runs.values(), [int.from_bytes(c + bytes([b]), "big") for c, b in asked], depth)
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
+def test_chances_after_a_context_sum_to_one(spark):
+    ship_package(spark)
+    runs, counts = np.unique(byte_runs([prose(1, 500).encode()], 3)[0], return_counts=True)
+    after = [int.from_bytes(b"ban" + bytes([b]), "big") for b in range(256)]
+    assert sum(10**c for c in chances(spark, runs.tolist(), counts.tolist(), after, 3)) == pytest.approx(1, abs=1e-9)
 
 
-def test_chances_after_a_context_sum_to_one():
-    runs, counts = np.unique(byte_runs([prose(1, 500).encode()], 3)[0], return_counts=True)
-    tree = ContextTree.build(runs, counts, 3)
-    after = np.asarray([int.from_bytes(b"ban" + bytes([b]), "big") for b in range(256)], dtype=np.uint64)
-    assert (10 ** tree.search(after)).sum() == pytest.approx(1, abs=1e-5)
+def test_branches_stay_whole(monkeypatch):
+    monkeypatch.setattr(contexttree, "_WEIGHTED_TOGETHER", 10)
+    branch = np.sort(np.random.default_rng(1).integers(0, 9, 200)).tolist() + [9] * 70
+    batches = [pa.RecordBatch.from_pydict({"run": [(b << 8) + 5 for b in branch[k : k + 7]], "n": branch[k : k + 7]}) for k in range(0, len(branch), 7)]
+    parts = [n.tolist() for _, n in contexttree._branches(iter(batches), 1)]
+    assert sum(parts, []) == branch and len(parts) > 3
+    assert all(a[-1] < b[0] for a, b in pairwise(parts))
+
+
+def tree_scores(docs, training, depth=4):
+    model = contexttree.train_context_tree(docs, training, depth)
+    scored = model.complete(docs.select("doc_id", model.usual_part(F.col("text")).alias("score")), "score")
+    return {r["doc_id"]: r["score"] for r in scored.collect()}
+
+
+def test_model_predicts_held_out_text(spark):
+    ship_package(spark)
+    ordinary = prose(99, 100)
+    scores = tree_scores(documents(spark, [prose(k, 100) for k in range(60)] + [ordinary, ordinary[::-1]]), F.col("doc_id") < 60)
+    assert scores[60] > scores[61]
+    assert -scores[60] / len(ordinary) * math.log2(10) < 2.5
 
 
-def test_model_predicts_held_out_text_and_fits_its_limit(spark):
+def test_random_text_leaves_scores_of_ordinary_text(spark, monkeypatch):
+    """However many runs there are, and whether they are shared or joined, contexts keep their length."""
     ship_package(spark)
-    corpus = documents(spark, [prose(k, 100) for k in range(60)])
-    tree, small = train_context_tree(corpus, depth=4), train_context_tree(corpus, depth=4, max_runs=100)
-    assert tree.depth == 4 and small.depth < 4 and (len(small.runs) <= 100 or small.depth == 1)
-    usual, unusual = Scorer(tree).score([prose(99, 100), prose(99, 100)[::-1]])
-    assert usual > unusual
-    assert -usual / len(prose(99, 100)) * math.log2(10) < 2.5
+    texts = [prose(k, 60) for k in range(30)] + ["", None]
+    alone = tree_scores(documents(spark, texts), F.col("doc_id") % 5 > 0)
+    noise = random.Random(5)
+    made_up = ["".join(noise.choices("0123456789+/=-_#%&", k=20_000)) for _ in range(10)]
+    monkeypatch.setattr(contexttree, "SHARED_RUNS", 50)
+    more = tree_scores(documents(spark, texts + made_up), (F.col("doc_id") % 5 > 0) & (F.col("doc_id") < 32))
+    assert {k: more[k] for k in alone} == pytest.approx(alone, rel=1e-6)
+    learned = tree_scores(documents(spark, texts + made_up), F.col("doc_id") % 5 > 0)
+    assert {k: learned[k] for k in range(30)} == pytest.approx({k: alone[k] for k in range(30)}, rel=0.05)
 
 
 def test_word_scores_equal_plain_counts(spark, monkeypatch):
@@ -109,8 +148,8 @@ def test_word_scores_equal_plain_counts(spark, monkeypatch):
 def test_no_documents(spark):
     ship_package(spark)
     docs = documents(spark, ["x"])
-    tree = train_context_tree(docs.where("false"))
+    assert tree_scores(docs.where("false"), F.lit(True)) == {}
     assert wordscores.word_scores(docs.where("false"), F.lit(True)).count() == 0
-    (row,) = wordscores.word_scores(docs, F.lit(False), extra={"score": tree_score(spark, F.col("text"), tree)}).collect()
+    (row,) = wordscores.word_scores(docs, F.lit(False)).collect()
     assert (row["n_known"], row["train_tokens"], row["base_score"]) == (0, 0, 0.0)
-    assert row["score"] == pytest.approx(-16 * math.log10(2))
+    assert tree_scores(docs, F.lit(False)) == {0: pytest.approx(-16 * math.log10(2))}
