@@ -52,3 +52,17 @@ def top_with_ties(df: DataFrame, group: str, measure: str, min_value) -> DataFra
         .where((F.col(measure) == F.col("_best")) & (F.col(measure) >= F.lit(min_value)))
         .drop("_best")
     )
+
+
+def numbered(df: DataFrame, key: str, name: str, groups: int = 1024) -> DataFrame:
+    """Distinct values of ``key`` with gapless numbers from 0, as 32-bit integers.
+
+    Values are numbered within hash groups, and each group starts where those
+    before it end, so only the groups' sizes meet in one task.
+    """
+    group = F.pmod(F.xxhash64(key), F.lit(groups))
+    values = df.select(key).distinct().withColumn("_group", group)
+    before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = values.groupBy("_group").agg(F.count("*").alias("_size")).select("_group", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(key)) - 1
+    return values.withColumn("_place", place).join(F.broadcast(starts), "_group").select(key, (F.col("_start") + F.col("_place")).cast("int").alias(name))

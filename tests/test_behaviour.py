@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from facetflow.operators.relational import numbered
 from facetflow.plans import behaviour, rates, recommendations
 from facetflow.plans.inputs import Inputs
 from facetflow.sources import schemas
@@ -96,3 +97,17 @@ def test_frequent_buyers_get_all_recommendations(spark):
     own = {r["position"]: r["product_key"] for r in found if r["user_key"] == 1}
     assert set(own) == {1, 2} and min(own.values()) > 15
     assert len(found) == 2 * 18
+
+
+def test_recommendations_for_large_ids(spark):
+    big = 1 << 40
+    rows = [with_fields(sale(f"b{u}", t(1, 2), str(u), [big + u + k for k in range(3)]), user_id_db=str(big + u)) for u in range(6)]
+    found = recommendations.product_recommendations(events_of(spark, *rows), top=2).collect()
+    assert {r["user_key"] for r in found} == {big + u for u in range(6)}
+    assert all(big <= r["product_key"] < big + 8 for r in found) and len(found) == 12
+
+
+def test_numbers_have_no_gaps(spark):
+    keys = spark.range(0, 3000, 3).selectExpr("id * 10000000000 AS key").unionByName(spark.createDataFrame([(0,), (None,)], "key long"))
+    numbers = numbered(keys, "key", "number", groups=7).collect()
+    assert sorted(r["number"] for r in numbers) == list(range(1001)) and len({r["key"] for r in numbers}) == 1001
