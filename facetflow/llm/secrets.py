@@ -12,9 +12,11 @@ from __future__ import annotations
 import math
 import re
 import string
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,8 +52,11 @@ def formatted_secrets(text: str) -> list[Span]:
 
 def _apart(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
     """Places of strings that overlap none of ``spans``."""
+    places = sorted((start, end) for _, start, end in spans)
+    starts, reached = [start for start, _ in places], list(accumulate((end for _, end in places), max))
     for m in _STRING.finditer(text):
-        if not any(start < m.end() and m.start() < end for _, start, end in spans):
+        begun = bisect_left(starts, m.end())
+        if not begun or reached[begun - 1] <= m.start():
             yield m.span()
 
 
@@ -104,7 +109,7 @@ def train_randomness(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel({(a, b): math.log(chance(True, a, b) / chance(False, a, b)) for a in " " + _CHARACTERS for b in _CHARACTERS})
 
 
-def secret_spans(text: Column, model: RandomnessModel, min_ratio: float, min_characters: int) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, min_ratio: float) -> Column:
     """Array of (kind, start, end), in code points with exclusive ends, ordered by start and kind."""
     order = {kind: k for k, kind in enumerate([*FORMATS, RANDOM])}
 
@@ -113,11 +118,7 @@ def secret_spans(text: Column, model: RandomnessModel, min_ratio: float, min_cha
         found = []
         for text in texts.to_pylist():
             spans = formatted_secrets(text or "")
-            for start, end in _apart(text or "", spans):
-                value = text[start:end]
-                mixed = len(value) >= min_characters and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-                if mixed and model.score(value) >= min_ratio:
-                    spans.append((RANDOM, start, end))
+            spans += [(RANDOM, start, end) for start, end in _apart(text or "", spans) if model.score(text[start:end]) >= min_ratio]
             found.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in sorted(spans, key=lambda s: (s[1], order[s[0]]))])
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
@@ -125,15 +126,15 @@ def secret_spans(text: Column, model: RandomnessModel, min_ratio: float, min_cha
 
 
 def find_secrets(
-    docs: DataFrame, samples: DataFrame | None = None, sample_rows: int = 5000, min_ratio: float = 10.0, min_characters: int = 16, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, samples: DataFrame | None = None, sample_rows: int = 5000, min_ratio: float = 15.0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The id column and the secrets' spans of every row of ``docs``.
 
     ``samples`` (string, is_random) trains the models; without it they learn
-    from the strings in about ``sample_rows`` documents.  A string of
-    ``min_characters`` or more with letters and digits is reported if its
-    log-likelihood ratio reaches ``min_ratio``.  Null texts have no spans;
+    from the strings in about ``sample_rows`` documents.  Any string
+    of eight characters or more is reported if its log-likelihood ratio
+    reaches ``min_ratio``.  Null texts have no spans;
     repeated rows get equal results; other columns are ignored.
     """
     model = train_randomness(labelled_strings(drawn(docs.select(text_col), sample_rows), text_col) if samples is None else samples)
-    return docs.select(F.col(f"`{id_col}`"), secret_spans(F.col(f"`{text_col}`").cast("string"), model, min_ratio, min_characters).alias("spans"))
+    return docs.select(F.col(f"`{id_col}`"), secret_spans(F.col(f"`{text_col}`").cast("string"), model, min_ratio).alias("spans"))
