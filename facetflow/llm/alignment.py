@@ -244,11 +244,11 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
         joined = reduce(_pair(*models.value).join, _fragments(table))
         return pa.Table.from_batches([_fragment_batch([table["_row"][0].as_py()], [table["_index"][0].as_py() // JOINED_TOGETHER], [joined])])
 
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def close(table: pa.Table) -> pa.Table:
+        # The last join also closes: a step of its own would keep both tokenizers in twice as many workers.
         pair = _pair(*models.value)
-        for batch in batches:
-            groups = [pair.close(f) for f in _fragments(batch)]
-            yield pa.RecordBatch.from_arrays([batch["_row"], *_group_columns(groups)], ["_row", *Groups._fields])
+        groups = pair.close(reduce(pair.join, _fragments(table.sort_by("_index"))))
+        return pa.Table.from_arrays([table["_row"].slice(0, 1), *_group_columns([groups])], ["_row", *Groups._fields])
 
     is_long = F.char_length("text") > range_chars
     short = texts.where(~is_long).mapInArrow(whole, f"id {id_type}, {_GROUPS}")
@@ -257,10 +257,10 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
     fragment = f"_row long, _index long, head string, tail string, spelled boolean, {_GROUPS}"
     fragments = long.select("_row", "text").mapInArrow(cut, "_row long, _index long, text string").repartition("_row", "_index").mapInArrow(encode, fragment)
     left = -(-longest // range_chars)
-    while left > 1:
+    while left > JOINED_TOGETHER:
         fragments = fragments.groupBy("_row", F.floor(F.col("_index") / JOINED_TOGETHER)).applyInArrow(join, fragment)
         left = -(-left // JOINED_TOGETHER)
-    closed = fragments.mapInArrow(close, f"_row long, {_GROUPS}")
+    closed = fragments.groupBy("_row").applyInArrow(close, f"_row long, {_GROUPS}")
     found = short.unionAll(long.select("_row", "id").join(closed, "_row").select("id", *Groups._fields)) if longest else short
     return found.withColumnRenamed("id", id_col)
 
