@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetflow.llm.shipping import ship_package
-from facetflow.session import scratch_path
+from facetflow.session import stored
+
+__all__ = ["drawn", "fold", "read_table", "stored"]
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -15,17 +17,6 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
-    """``df`` written once to the shared scratch folder and read back.
-
-    Cuts the lineage: what follows reads files that outlive any executor.
-    ``options`` go to the Parquet writer.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def drawn(df: DataFrame, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` at random, all if it has fewer, in one partition.
 

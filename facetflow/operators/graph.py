@@ -1,16 +1,14 @@
-"""Connected components of an edge list, as iterated DataFrame joins.
+"""Connected components of an edge list, by repeated contraction.
 
-Every node starts labelled with its own id.  Each round lets every node take
-the smallest label among itself and its neighbours, then shortcuts each label
-to its own label's label (pointer jumping), which shrinks long chains in
-logarithmically many rounds.  A label is always the id of a node of the same
-component and never grows, so the fixed point labels each component with its
-smallest node id.  Rounds stop when no label changes; each round's labels are
-checkpointed to the session's checkpoint folder so lineage stays short and a
-lost executor recomputes at most one round.
+In each round every node that still has links joins the first node among
+itself and its neighbours, in an order that is shuffled anew for the round.
+Links between joined nodes vanish and the rest connect what is left, which is
+a fraction of the nodes whatever the shape of the graph (a long chain or a
+star).  So the data of all rounds together stays in proportion to the input.
+Nodes are numbered first: the rounds move only pairs of numbers.
 
 Skew: a hub node with a large share of all edges only appears as a join key
-on the edge side and as a group key of a min-aggregate, which Spark combines
+on the edge side and as a group key of an aggregate, which Spark combines
 map-side; AQE splits the skewed join partition.
 """
 
@@ -19,35 +17,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetflow.session import checkpoint_root, cut_lineage
+from facetflow.session import stored
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the
-    same type (direction is ignored).  Returns (node, component).
+    same type (direction is ignored), both among the nodes.  Returns (node,
+    component).
     """
-    checkpoint_root(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(nodes.select("node").distinct().select("node", F.col("node").alias("label")))
+    distinct = nodes.select("node").distinct()
+    if distinct.schema["node"].dataType.simpleString() == "bigint":
+        numbered = distinct.withColumn("id", F.col("node"))
+        links = edges.select("src", "dst")
+    else:
+        numbered = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "numbered_nodes")
+        links = _replaced(edges, numbered.select("node", F.col("id").alias("to")))
+    chosen = _contracted(links)
+    if chosen is None:
+        return distinct.withColumn("component", F.col("node"))
+    rooted = numbered.join(chosen.withColumnRenamed("node", "id"), "id", "left").select("node", F.coalesce("to", "id").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("node").alias("component"))
+    return stored(rooted.join(smallest, "root").select("node", "component"), "components")
+
+
+def _replaced(links: DataFrame, of_node: DataFrame) -> DataFrame:
+    """``links`` between what ``of_node`` (node, to) gives for their ends."""
+    src, dst = (of_node.select(F.col("node").alias(end), F.col("to").alias(f"{end}_to")) for end in ("src", "dst"))
+    return links.join(src, "src").join(dst, "dst").select(F.col("src_to").alias("src"), F.col("dst_to").alias("dst"))
+
+
+def _contracted(links: DataFrame) -> DataFrame | None:
+    """For every number with links, one number (``to``) that its whole component shares; None without links."""
+    rounds: list[DataFrame] = []
     while True:
-        offered = links.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst").select(
-            F.col("src").alias("node"), F.col("offer").alias("label")
-        )
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = cut_lineage(
-            spread.alias("a")
-            .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        )
-        settled = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .isEmpty()
-        )
-        labels = jumped
-        if settled:
-            return labels.select("node", F.col("label").alias("component"))
+        once = links.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+        links = stored(once, "component_links")
+        if links.isEmpty():
+            break
+        # The hash of one number is never that of another, so no two nodes tie.
+        place = lambda column: F.xxhash64(F.lit(len(rounds)), column)
+        both = links.unionAll(links.select("dst", "src"))
+        first = both.groupBy("src").agg(F.min_by("dst", place("dst")).alias("dst"))
+        joined = F.when(place("dst") < place("src"), F.col("dst")).otherwise(F.col("src"))
+        near = first.select(F.col("src").alias("node"), joined.alias("to"))
+        # What a node joins may itself join another: going there at once saves rounds.
+        far = near.select(F.col("node").alias("to"), F.col("to").alias("last"))
+        rounds.append(stored(near.join(far, "to").select("node", F.col("last").alias("to")), "joined_nodes"))
+        links = _replaced(links, rounds[-1])
+    if not rounds:
+        return None
+    found = rounds.pop()
+    while rounds:
+        later = found.select(F.col("node").alias("to"), F.col("to").alias("last"))
+        found = rounds.pop().join(later, "to", "left").select("node", F.coalesce("last", "to").alias("to"))
+    return found

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from facetflow.functions import parse
 from facetflow.functions.text import blank_to
 from facetflow.operators.graph import connected_components
+from facetflow.session import stored
 
 DEVICE, USER, EMAIL = "d:", "u:", "e:"
 
@@ -31,19 +32,10 @@ def identity_links(events: DataFrame) -> DataFrame:
 
 def visitor_identity_groups(events: DataFrame) -> DataFrame:
     """One row per device: its group (smallest device id of the person) and the person's size."""
-    links = identity_links(events)
-    nodes = (
-        links.select(F.col("d").alias("node"))
-        .unionByName(links.select(F.col("u").alias("node")))
-        .unionByName(links.select(F.col("e").alias("node")))
-        .where(F.col("node").isNotNull())
-    )
-    edges = (
-        links.select(F.col("d").alias("src"), F.col("u").alias("dst"))
-        .unionByName(links.select(F.col("d").alias("src"), F.col("e").alias("dst")))
-        .unionByName(links.select(F.col("u").alias("src"), F.col("e").alias("dst")))
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    )
+    links = stored(identity_links(events), "identity_links")
+    nodes = links.select(F.explode(F.array("d", "u", "e")).alias("node")).where(F.col("node").isNotNull())
+    # Two links connect all three nodes of an event.
+    edges = links.select(F.coalesce("d", "u").alias("src"), F.explode(F.array("u", "e")).alias("dst")).where(F.col("src") != F.col("dst"))
     comps = connected_components(nodes, edges)
     kind = F.substring("node", 1, 2)
     sizes = comps.groupBy("component").agg(
