@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from facetflow.llm.arrays import lists, ranges, slices
 from facetflow.llm.bytepairs import byte_characters
-from facetflow.llm.tables import stored
+from facetflow.llm.tables import small_batches, stored
 from facetflow.llm.wordscores import least_shared
 
 #: Characters of a document that one task encodes at a time.
@@ -304,12 +304,14 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """For every linked pair of ids, how many texts link it: pair, n, and whether n is the most of its A id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _pair.cache_clear()  # a worker that has aligned texts still holds both tokenizers
         for batch in slices(batches, 0, _TOKENS_TOGETHER):
             _, pairs, _ = links(*_linked(batch))
             distinct, texts = np.unique(pairs, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(texts)], ["pair", "n"])
 
-    counts = stored(aligned.select(*Groups._fields).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "link_counts")
+    with small_batches(aligned.sparkSession):
+        counts = stored(aligned.select(*Groups._fields).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "link_counts")
     a_id = F.shiftright("pair", 32).alias("a_id")
     most = counts.groupBy(a_id).agg(F.max("n").alias("most"))
     return stored(counts.withColumn("a_id", a_id).join(most, "a_id").select("pair", "n", (F.col("n") == F.col("most")).alias("is_best")), "link_counts")
@@ -330,6 +332,7 @@ def link_support(aligned: DataFrame, counts: DataFrame, id_col: str = "doc_id")
     totals = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _pair.cache_clear()
         known, n, is_best = shared.value
         for batch in slices(batches, 1, _TOKENS_TOGETHER):
             groups, n_groups = _linked(batch)
@@ -346,7 +349,8 @@ def link_support(aligned: DataFrame, counts: DataFrame, id_col: str = "doc_id")
 
     schema = f"id {id_type}, {', '.join(f'{t} long' for t in totals)}, groups_sha256 string, pairs array<long>, times array<long>"
     source = aligned.select(F.col(f"`{id_col}`").alias("id"), *Groups._fields)
-    rows = stored(source.mapInArrow(look_up, schema).withColumn("_row", F.monotonically_increasing_id()), "link_support")
+    with small_batches(aligned.sparkSession):
+        rows = stored(source.mapInArrow(look_up, schema).withColumn("_row", F.monotonically_increasing_id()), "link_support")
     rare = rows.select("_row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("_row", "link.pairs", "link.times")
     added = rare.join(counts.where(F.col("n") < least), rare["pairs"] == counts["pair"]).groupBy("_row").agg(
         F.sum(F.when(F.col("is_best"), F.col("times")).otherwise(0)).alias("_best"), F.sum(F.col("times") * F.col("n")).alias("_sum")

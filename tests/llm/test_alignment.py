@@ -94,6 +94,21 @@ def test_support_equals_plain_counts(spark, files, pair, monkeypatch, shared):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_lists_of_tokens_reach_workers_in_small_batches(spark, files, monkeypatch):
+    name, sizes = "spark.sql.execution.arrow.maxRecordsPerBatch", {}
+    aligned = alignment.align_tokens(documents(spark, ["one two", "three"]), *files)
+    before, store = spark.conf.get(name), alignment.stored
+
+    def noted(df, purpose, **options):
+        sizes.setdefault(purpose, int(spark.conf.get(name)))
+        return store(df, purpose, **options)
+
+    monkeypatch.setattr(alignment, "stored", noted)
+    alignment.link_support(aligned, alignment.count_links(aligned))
+    assert sizes == {"link_counts": 1000, "link_support": 1000}
+    assert spark.conf.get(name) == before
+
+
 def test_a_huge_group_of_few_ids_needs_little_room():
     ids = np.zeros(200_000, np.int32)
     sizes = np.array([200_000], np.int32)
