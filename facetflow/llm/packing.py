@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetflow.llm.bytepairs import byte_characters
-from facetflow.llm.tables import stored
+from facetflow.llm.tables import small_batches, stored
 
 #: Words whose ids a Python worker remembers at most.
 CACHED_WORDS = 2_000_000
@@ -269,5 +269,6 @@ def pack_documents(
     counts as empty; repeated rows are packed once each; an empty table gives
     an empty result; other columns are ignored.
     """
-    pieces = stored(tokenize_documents(docs, tokenizer_file, max_tokens, end_id, id_col, text_col, keep_ids), "token_pieces")
+    with small_batches(docs.sparkSession):
+        pieces = stored(tokenize_documents(docs, tokenizer_file, max_tokens, end_id, id_col, text_col, keep_ids), "token_pieces")
     return pack_pieces(pieces, max_tokens, [id_col, "piece", "start", "ids_crc32"])

@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from facetflow.llm import packing
 from facetflow.llm.shipping import ship_package
+from facetflow.llm.tables import stored
 from tests.llm.rows import documents, odd_documents, prose
 
 
@@ -53,6 +54,21 @@ def test_kept_ids_give_back_the_document(spark, tokenizer_file):
     assert [i for r in rows for i in r["token_ids"]] == whole_ids(Tokenizer.from_file(tokenizer_file), text)
 
 
+def test_texts_reach_the_workers_in_small_batches(spark, tokenizer_file, monkeypatch):
+    ship_package(spark)
+    setting, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(setting)
+
+    def noted(df, purpose):
+        seen.append(int(spark.conf.get(setting)))
+        return stored(df, purpose)
+
+    monkeypatch.setattr(packing, "stored", noted)
+    assert packing.pack_documents(documents(spark, [prose(5, 30)]), tokenizer_file).count() == 1
+    assert seen and max(seen) <= 1000
+    assert spark.conf.get(setting) == before
+
+
 def test_no_documents(spark, tokenizer_file):
     assert packing.pack_documents(documents(spark, ["x"]).where("false"), tokenizer_file).count() == 0
 
