@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetflow.llm.arrays import lists
-from facetflow.llm.tables import stored
+from facetflow.llm.tables import small_batches, stored
 from facetflow.llm.wordscores import least_shared
 
 #: Runs whose chances every worker holds at most.
@@ -286,19 +286,21 @@ class TextScores:
     def usual_part(self, text: Column) -> Column:
         """The frequent runs' part of a whole text's score, and its other runs."""
         shared, depth = self.usual, self.depth
+        table: list[_Usual] = []  # filled once by each task
 
+        # Not over an iterator: Spark would evaluate that apart from other functions, in workers of its own.
         @F.arrow_udf("total double, rare array<long>")
-        def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            usual = _Usual(*shared.value)
-            for texts in parts:
-                totals, rare, sizes = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-                for chunk in _chunks(texts.to_pylist()):
-                    runs, begins = byte_runs(chunk, depth)
-                    chances, missed = usual.look_up(runs)
-                    totals.append(np.add.reduceat(chances, begins))
-                    rare.append(runs[missed].view(np.int64))
-                    sizes.append(np.diff(np.searchsorted(missed, [*begins, len(runs)])))
-                yield pa.StructArray.from_arrays([pa.array(np.concatenate(totals)), lists(np.concatenate(rare), np.concatenate(sizes))], ["total", "rare"])
+        def score(texts: pa.Array) -> pa.Array:
+            if not table:
+                table.append(_Usual(*shared.value))
+            totals, rare, sizes = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for chunk in _chunks(texts.to_pylist()):
+                runs, begins = byte_runs(chunk, depth)
+                chances, missed = table[0].look_up(runs)
+                totals.append(np.add.reduceat(chances, begins))
+                rare.append(runs[missed].view(np.int64))
+                sizes.append(np.diff(np.searchsorted(missed, [*begins, len(runs)])))
+            return pa.StructArray.from_arrays([pa.array(np.concatenate(totals)), lists(np.concatenate(rare), np.concatenate(sizes))], ["total", "rare"])
 
         return score(text)
 
@@ -317,5 +319,6 @@ def train_context_tree(docs: DataFrame, training: Column, depth: int = 5, text_c
     every text counts whole.  A null text counts as empty; repeated rows count
     as often as they occur.
     """
-    counts = stored(count_runs(docs, training, depth, text_col), "byte_runs")
+    with small_batches(docs.sparkSession):
+        counts = stored(count_runs(docs, training, depth, text_col), "byte_runs")
     return TextScores(stored(run_chances(counts, depth), "run_chances"), depth)

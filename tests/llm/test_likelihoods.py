@@ -145,6 +145,21 @@ def test_word_scores_equal_plain_counts(spark, monkeypatch):
     assert sorted((r["doc_id"], r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 6)) for r in found) == expected
 
 
+def test_byte_and_word_scores_share_workers(spark, monkeypatch):
+    """Each step that evaluates Python functions keeps workers of its own, with tables of their own."""
+    ship_package(spark)
+    docs, store, steps = documents(spark, [prose(k, 20) for k in range(5)]), wordscores.stored, {}
+    model = contexttree.train_context_tree(docs, F.lit(True), 2)
+
+    def noted(df, purpose, **options):
+        steps[purpose] = df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+        return store(df, purpose, **options)
+
+    monkeypatch.setattr(wordscores, "stored", noted)
+    wordscores.word_scores(docs, F.lit(True), extra={"score": model.usual_part(F.col("text"))})
+    assert steps["word_scores"] == 1
+
+
 def test_no_documents(spark):
     ship_package(spark)
     docs = documents(spark, ["x"])
