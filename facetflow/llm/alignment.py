@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import pairwise
+from itertools import chain, count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,7 @@ RANGE_CHARS = 65_536
 #: Fragments that are joined in one step.
 JOINED_TOGETHER = 8
 #: Words whose ids a Python worker remembers at most.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 650_000
 #: Links whose counts every worker holds at most.
 SHARED_LINKS = 1_000_000
 #: Tokens that a worker links in one step, but for a longer single document.
@@ -45,7 +46,7 @@ _TOKENS_TOGETHER = 250_000
 _MANY_LINKS = 10_000
 
 _WORD_END = re.compile(r"(?<=\S) (?=[\s\S])")
-_OTHER_SPACE = re.compile(r"\A | \Z|\s ")
+_SECOND_SPACE = re.compile(r" (?<=\s\s)")
 _GROUPS = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
 
@@ -72,7 +73,8 @@ class Fragment(NamedTuple):
 
 def split_words(text: str) -> list[str]:
     """Words of a text, without the space before each; other white space stays."""
-    return text.split(" ") if text and not _OTHER_SPACE.search(text) else _WORD_END.split(text)
+    plain = text and text[0] != " " and text[-1] != " " and not _SECOND_SPACE.search(text)
+    return text.split(" ") if plain else _WORD_END.split(text)
 
 
 NO_GROUPS = Groups(*(np.zeros(0, np.int32) for _ in range(4)))
@@ -92,7 +94,7 @@ class TokenizerPair:
         piece = lambda i: bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("\u2581", " ").encode()
         self.b_bytes = [piece(i) for i in range(self.b.get_piece_size())]
         self.a_lengths, self.b_lengths = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
-        self.known: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
+        self.forget()
 
     def _ids(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Both tokenizers' ids of a space and ``text``, or None if those don't spell it."""
@@ -101,39 +103,60 @@ class TokenizerPair:
             return None
         return np.asarray(a.ids, dtype=np.int32), np.asarray(b, dtype=np.int32)
 
+    def forget(self) -> None:
+        """Free the memory of remembered words."""
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids = [np.zeros(0, np.int32), np.zeros(0, np.int32)]
+        #: Where each word's ids begin and end, for either tokenizer; they end before they begin if they don't spell it.
+        self.places = np.zeros((2, 2, 0), np.int32)
+
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of new words, encoded together where they stay apart."""
-        together = [w for w in words if not w[-1].isspace()]
+        parts, used = [[ids] for ids in self.ids], [len(ids) for ids in self.ids]
+        places = np.zeros((2, 2, len(words)), np.int32)
+        places[:, 1] = -1
+
+        def learned(some: list[int]) -> bool:
+            spelled = [words[k] for k in some]
+            if not (found := self._ids(" ".join(spelled))):
+                return False
+            ends = np.cumsum([len(w.encode()) + 1 for w in spelled])
+            for side, (ids, lengths) in enumerate(zip(found, (self.a_lengths, self.b_lengths), strict=True)):
+                cuts = used[side] + np.searchsorted(np.cumsum(lengths[ids]), ends) + 1
+                places[side][:, some] = [used[side], *cuts[:-1]], cuts
+                parts[side].append(ids)
+                used[side] += len(ids)
+            return True
+
+        together = [k for k, w in enumerate(words) if not w[-1].isspace()]
+        apart = [k for k, w in enumerate(words) if w[-1].isspace()]
         for at in range(0, len(together), 1000):
-            some = together[at : at + 1000]
-            if found := self._ids(" ".join(some)):
-                ends = np.cumsum([len(w.encode()) + 1 for w in some])
-                for known, ids, lengths in zip(self.known, found, (self.a_lengths, self.b_lengths), strict=True):
-                    cuts = (4 * np.searchsorted(np.cumsum(lengths[ids]), ends) + 4).tolist()
-                    known.update(zip(some, map(ids.tobytes().__getitem__, map(slice, [0, *cuts], cuts)), strict=False))
-        for word in words:
-            if word not in self.known[0] and (found := self._ids(word)):
-                for known, ids in zip(self.known, found, strict=True):
-                    known[word] = ids.tobytes()
-
-    def encode(self, texts: list[list[str]]) -> list[tuple[bytes, bytes] | None]:
-        """Ids of both tokenizers for each list of words; None if one of its words is not given back."""
-        a, b = self.known
-        if len(a) > REMEMBERED_WORDS:
+            if not learned(some := together[at : at + 1000]):
+                apart += some
+        for k in apart:
+            learned([k])
+        self.ids, self.places = [np.concatenate(p) for p in parts], np.concatenate([self.places, places], axis=2)
+
+    def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """Encode texts, each given as its words.
+
+        Returns which texts both tokenizers give back, and for either tokenizer
+        the ids of those, one text after the other, and every text's number of ids.
+        """
+        if len(self.numbers) > REMEMBERED_WORDS:
             self.forget()
-        self._learn(list(set().union(*texts).difference(a)))
-        found: list[tuple[bytes, bytes] | None] = []
-        for words in texts:
-            try:
-                found.append((b"".join(map(a.__getitem__, words)), b"".join(map(b.__getitem__, words))))
-            except KeyError:
-                found.append(None)
-        return found
-
-    def forget(self) -> None:
-        """Free the memory of remembered words."""
-        for known in self.known:
-            known.clear()
+        before = len(self.numbers)
+        # A new word gets the next number as it is looked up.
+        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int64)
+        if new := len(self.numbers) - before:
+            self._learn(list(islice(reversed(self.numbers), new))[::-1])
+        text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        places = self.places[:, :, words]
+        spelled = np.ones(len(texts), bool)
+        spelled[text[places[0, 1] < places[0, 0]]] = False
+        text, places = text[spelled[text]], places[:, :, spelled[text]]
+        ids = [known[ranges(begins, ends)] for known, (begins, ends) in zip(self.ids, places, strict=True)]
+        return spelled, ids, [np.bincount(text, ends - begins, len(texts)).astype(np.int64) for begins, ends in places]
 
     def group(self, a_ids: np.ndarray, b_ids: np.ndarray) -> Groups:
         """Cut tokens that spell the same bytes wherever both tokenizers end one."""
@@ -143,8 +166,8 @@ class TokenizerPair:
         return Groups(a_ids, b_ids, *(np.diff(cuts + 1, prepend=0).astype(np.int32) for cuts in (np.flatnonzero(common), at[common])))
 
     def align(self, words: list[str]) -> Groups | None:
-        (ids,) = self.encode([words])
-        return ids and self.group(*(np.frombuffer(x, dtype=np.int32) for x in ids))
+        (spelled,), ids, _ = self.encode([words])
+        return self.group(*ids) if spelled else None
 
     def fragment(self, text: str) -> Fragment:
         """The fragment of any range of a text."""
@@ -216,10 +239,8 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
         for batch in batches:
             for at in range(0, batch.num_rows, 250):
                 some = batch.slice(at, 250)
-                ids = [found or (b"", b"") for found in pair.encode([split_words(t) if t else [] for t in some.column(1).to_pylist()])]
-                a_ids, b_ids = (np.frombuffer(b"".join(x), dtype=np.int32) for x in zip(*ids, strict=True))
-                groups = pair.group(a_ids, b_ids)
-                counts = [np.array([len(x) // 4 for x in side]) for side in zip(*ids, strict=True)]
+                _, ids, counts = pair.encode([split_words(t) if t else [] for t in some.column(1).to_pylist()])
+                groups = pair.group(*ids)
                 n_groups = np.diff(np.searchsorted(np.cumsum(groups.a_sizes), np.cumsum(counts[0]), side="right"), prepend=0)
                 columns = [lists(values, sizes) for values, sizes in zip(groups, (*counts, n_groups, n_groups), strict=True)]
                 yield pa.RecordBatch.from_arrays([some.column(0), *columns], ["id", *Groups._fields])

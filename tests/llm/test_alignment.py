@@ -72,6 +72,17 @@ def test_fragments_can_be_joined_in_any_order(pair, seed):
     assert dealt({name: values.tolist() for name, values in zip(groups._fields, groups, strict=True)}) == plain_groups(pair, text)
 
 
+def test_words_of_a_large_vocabulary_are_encoded_once(pair, monkeypatch):
+    encoded, ids = Counter(), pair._ids
+    monkeypatch.setattr(pair, "_ids", lambda text: encoded.update(text.split(" ")) or ids(text))
+    texts = [[f"w{k}" for k in range(at, at + 100_000)] for at in range(0, 300_000, 100_000)]
+    pair.forget()
+    for words in texts * 2:
+        pair.encode([words])
+    pair.forget()
+    assert (len(encoded), encoded.total()) == (300_000, 300_000)
+
+
 @pytest.mark.parametrize("shared", [0, 1_000_000])
 def test_support_equals_plain_counts(spark, files, pair, monkeypatch, shared):
     monkeypatch.setattr(alignment, "SHARED_LINKS", shared)
