@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from facetflow.plans import dimensions, loads, marts, reports
 from facetflow.plans.inputs import Inputs
-from facetflow.plans.staging import RAW_COLUMNS
+from facetflow.plans.staging import RAW_COLUMNS, event_members, stg_products, stg_user
 from facetflow.session import cut_lineage
 from facetflow.sources import sinks
 
@@ -85,9 +85,16 @@ def share_stages(w: Inputs) -> None:
     """Compute the stages that several tables need once, into the checkpoint folder.
 
     Checkout cart rows feed the sales lines and the option pairs; the small
-    label and user stages feed several tables.
+    label and user stages feed several tables.  Users, stores, the calendar
+    and viewed products come from one scan of the events.
     """
     w.cart_rows = w.cart_rows.drop(*RAW_COLUMNS)
+    members = cut_lineage(event_members(w.events))
+    stores = members.where("is_store")
+    w.users = stg_user(members.where("is_user"))
+    w.dim_store = dimensions.dim_store(stores)
+    w.dim_date = dimensions.dim_date(stores.select(F.explode(F.array("first_day", "last_day")).alias("time_stamp")))
+    w.products = stg_products(w.events, w.crawl, members.where("is_viewed"))
     for stage in ("cart_rows", "option_values", "stones", "alloys", "options", "users"):
         setattr(w, stage, cut_lineage(getattr(w, stage)))
 

@@ -181,3 +181,17 @@ def test_reports_are_published_together(spark, tmp_path, monkeypatch):
     with pytest.raises(Exception, match="lost"):
         jobs.publish_reports(spark, dest)
     assert sorted(map(tuple, warehouse.read_report(spark, dest, "order_summary").collect())) == stored
+
+
+def test_users_stores_dates_and_views_share_one_scan_of_the_events(spark, tmp_path):
+    nameless = event("n1", t(9, 1), None, None, None, ".de", None, None)
+    row = event("n2", t(2, 1), None, "", "", ".de", None, [None], product=" 60 ")
+    blank = tuple(None if value == "1" else value for value in row)  # no store either
+    path = f"{tmp_path}/tracking_events.parquet"
+    golden_events(spark, extra=[nameless, blank, blank]).write.parquet(path)
+    plain, shared = (build(spark, events=spark.read.schema(schemas.TRACKING_EVENTS).parquet(path)) for _ in range(2))
+    warehouse.share_stages(shared)
+    for name, scans in {"dim_user": 0, "dim_store": 0, "dim_date": 0, "dim_products": 1}.items():
+        plan = getattr(shared, name)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == scans, name
+        assert sorted(map(str, getattr(shared, name).collect())) == sorted(map(str, getattr(plain, name).collect())), name
