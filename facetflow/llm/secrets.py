@@ -16,7 +16,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,7 @@ from facetflow.llm.tables import drawn
 FORMATS = {
     "assign": (re.compile(r"""(?a:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 8),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 16),
-    "hex": (re.compile(r"(?<![0-9a-f])([0-9a-f]{32,})"), 32),
+    "hex": (re.compile(r"([0-9a-f]{32,})"), 32),
 }
 #: Reported for strings that only the Markov models find.
 RANDOM = "random"
@@ -67,7 +67,7 @@ class RandomnessModel:
     ratios: dict[tuple[str, str], float]
 
     def score(self, value: str) -> float:
-        return sum(self.ratios.get(pair, 0.0) for pair in zip(" " + value, value, strict=False))
+        return sum(map(self.ratios.get, zip(" " + value, value, strict=False), repeat(0.0)))
 
 
 def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
